@@ -36,16 +36,17 @@ def keep_scorable(df: DataFrame, numerics=NUMERIC_FEATURES) -> DataFrame:
     return df.where(valid_numerics(numerics))
 
 
-def model_probability(model, df: DataFrame, scale: float = 100.0, keep_model_columns: bool = False) -> DataFrame:
+def model_probability(model, df: DataFrame, scale: float = 100.0, keep_model_columns: bool = False,
+                      numerics=NUMERIC_FEATURES) -> DataFrame:
     """Apply a fitted model and add ``fraud_probability`` = P(class 1) x ``scale``.
 
     Rows with a null or NaN numeric input are removed first, which is the
     assembler's own rule, so what is scored does not depend on the
-    assembler's settings.  Model working columns are dropped unless
-    ``keep_model_columns``.
+    assembler's settings.  ``numerics`` names the model's numeric inputs.
+    Model working columns are dropped unless ``keep_model_columns``.
     """
     before = df.columns
-    out = model.transform(keep_scorable(df))
+    out = model.transform(keep_scorable(df, numerics))
     out = out.withColumn("fraud_probability", vector_to_array("probability")[1] * F.lit(scale))
     if keep_model_columns:
         return out

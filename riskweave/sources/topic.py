@@ -72,7 +72,7 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
     JSON object gives all-null fields.  Text is kept exactly as sent.
 
     ``keep`` lists envelope columns to carry along; ``kafka_timestamp`` is
-    the record's broker time.
+    the record's broker time.  Other names in ``keep`` pass through as is.
     """
     carried = {
         "kafka_timestamp": F.col("timestamp"),
@@ -81,7 +81,7 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
         "key": F.col("key"),
     }
     parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    return (records.select(parsed.alias("event"), *[carried[c].alias(c) for c in keep])
+    return (records.select(parsed.alias("event"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
             .select(*[F.col("event").getField(f).alias(f) for f in EVENT_FIELDS], *keep))
 
 
