@@ -40,6 +40,7 @@ def read_history_csv(spark: SparkSession, path: str, infer_types: bool = False)
 def write_history_csv(df: DataFrame, path: str) -> None:
     """Export the history as a header CSV folder, one file per partition."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
