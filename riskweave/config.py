@@ -82,6 +82,9 @@ class ForestSettings:
     subsampling_rate: float = 0.8
     seed: int = 42
     impurity: str = "gini"
+    # Memory for split statistics per pass; more memory splits more tree
+    # nodes per pass over the data, so a deep forest needs fewer passes.
+    max_memory_mb: int = 1024
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,7 @@ def forest(settings: ForestSettings = ForestSettings(), label_col: str = LABEL_C
         featuresCol="features", labelCol=label_col, weightCol=weight_col,
         numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=settings.max_bins,
         subsamplingRate=settings.subsampling_rate, seed=settings.seed, impurity=settings.impurity,
+        maxMemoryInMB=settings.max_memory_mb,
     )
 
 
@@ -39,24 +40,38 @@ def tune(train: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FE
          settings: ForestSettings = ForestSettings(), tuning: TuningSettings = TuningSettings()):
     """Pick tree count and depth by validation AUC-ROC on one inner split.
 
-    Every grid point is fitted on ``train_ratio`` of the training rows and
-    scored on the rest, up to ``parallelism`` fits at once; the winner is
-    then refitted on all training rows.  Returns (best PipelineModel,
-    [(num_trees, max_depth, validation_auc_roc)]).  Ties go to the earlier
-    grid point: fewer trees, then lower depth.
+    The feature stages are fitted once on the training rows and the
+    assembled vectors (with label and weight only) are persisted, so the
+    grid's forest fits read a narrow cached table instead of re-learning
+    vocabularies on every fit.  Each grid point is fitted on
+    ``train_ratio`` of the rows and scored on the rest, up to
+    ``parallelism`` fits at once; the winner is refitted on all training
+    rows and joined to the feature stages in one PipelineModel.
+
+    Returns (best PipelineModel, [(num_trees, max_depth, validation_auc_roc)]).
+    Ties go to the earlier grid point: fewer trees, then lower depth.
     """
-    pipeline, rf = risk_pipeline(categorical, numerics, settings)
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(tuning.num_trees))
-            .addGrid(rf.maxDepth, list(tuning.max_depth)).build())
-    evaluator = BinaryClassificationEvaluator(labelCol=LABEL_COL, rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                               trainRatio=tuning.train_ratio, parallelism=tuning.parallelism,
-                               seed=tuning.seed)
-    fitted = tvs.fit(train)
+    from pyspark import StorageLevel
+
+    features_model = Pipeline(stages=feature_stages(categorical, numerics)).fit(train)
+    vectors = features_model.transform(train).select("features", LABEL_COL, WEIGHT_COL)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rf = forest(settings)
+        grid = (ParamGridBuilder().addGrid(rf.numTrees, list(tuning.num_trees))
+                .addGrid(rf.maxDepth, list(tuning.max_depth)).build())
+        evaluator = BinaryClassificationEvaluator(labelCol=LABEL_COL, rawPredictionCol="rawPrediction",
+                                                  metricName="areaUnderROC")
+        tvs = TrainValidationSplit(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
+                                   trainRatio=tuning.train_ratio, parallelism=tuning.parallelism,
+                                   seed=tuning.seed)
+        fitted = tvs.fit(vectors)
+    finally:
+        vectors.unpersist()
     rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m))
             for pm, m in zip(grid, fitted.validationMetrics)]
-    return fitted.bestModel, rows
+    best = PipelineModel(stages=list(features_model.stages) + [fitted.bestModel])
+    return best, rows
 
 
 def forest_of(model: PipelineModel):

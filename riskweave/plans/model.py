@@ -24,7 +24,7 @@ from ..functions.rules import valid_numerics
 from ..operators import evaluate, features, prepare, scoring, training
 from . import history as history_jobs
 from . import topic as topic_jobs
-from .workspace import dataset_root, materialize, run_folder
+from .workspace import dataset_root, materialize, run_folder, spread
 
 
 @dataclass
@@ -74,7 +74,7 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
         return run
     root = dataset_root(spark, data_dir)
     prepared, ratio = prepared_history(spark, data_dir, root)
-    train = training_inputs(prepared.where(F.col("split") == "train"))
+    train = spread(training_inputs(prepared.where(F.col("split") == "train")))
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
     model_path = training.save_model(best_model, f"{root}/risk_model")
     rf = training.forest_of(best_model)
@@ -130,7 +130,7 @@ def fixed_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
         return saved_model(spark, data_dir)
     if "fixed_forest" not in run.extra:
         pipeline, _ = training.risk_pipeline(settings=settings)
-        model = pipeline.fit(training_inputs(split_side(spark, data_dir, "train")))
+        model = pipeline.fit(spread(training_inputs(split_side(spark, data_dir, "train"))))
         run.extra["fixed_forest"] = training.save_model(model, f"{run.root}/fixed_forest")
     return scoring.require_model(run.extra["fixed_forest"])
 

@@ -53,3 +53,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Ensure at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Iterative work such as fitting a forest makes many passes over its
+    input, so a small input held in fewer partitions than there are cores
+    would leave cores idle on every pass.  Large inputs already have enough
+    partitions and are returned unchanged (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
