@@ -6,8 +6,9 @@ running totals of positives and negatives in descending score order.
 They are computed without a single-partition window:
 
 1. count positives and negatives per distinct score (partial aggregation);
-2. cut the distinct scores into ``buckets`` ranges at approximate
-   quantiles (a scalar subquery yields the bounded list of cut points);
+2. checkpoint those counts (one scan of the input), then cut the distinct
+   scores into ``buckets`` ranges at approximate quantiles (a scalar
+   subquery yields the bounded list of cut points);
 3. total each range (at most ``buckets`` rows) and turn those totals into
    offsets with a window over that small table, joined back by broadcast;
 4. within each range, a window partitioned by range adds the running sums.
@@ -94,8 +95,9 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
     yields both the curve and the counts.  Rows with a null score take part
     in the confusion counts only.
 
-    The cut points come from a scalar subquery (``percentile_approx`` over
-    the distinct scores), so the whole computation stays one lazy plan.
+    The per-score counts are computed eagerly and checkpointed to the
+    session's checkpoint folder; the cut points come from a scalar subquery
+    (``percentile_approx`` over the distinct scores) on that table.
     """
     y = F.col(label_col)
     aggs = [F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")]
@@ -103,7 +105,10 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
         p = F.col(prediction_col)
         aggs += [F.count_if((y == 0) & (p == 0)).alias("c_tn"), F.count_if((y == 0) & (p == 1)).alias("c_fp"),
                  F.count_if((y == 1) & (p == 0)).alias("c_fn"), F.count_if((y == 1) & (p == 1)).alias("c_tp")]
-    counts = df.groupBy(F.col(score_col).cast("double").alias("s")).agg(*aggs)
+    # One scan of the scored rows: the per-score counts (one row per distinct
+    # score) are checkpointed, and the cut points, bucket totals and running
+    # sums all read that small table.
+    counts = df.groupBy(F.col(score_col).cast("double").alias("s")).agg(*aggs).checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.where(F.col("s").isNotNull()).select(
         F.percentile_approx("s", probs, 10000).alias("cuts")).scalar()
