@@ -190,16 +190,18 @@ FROM card_history
 """
 
 
-def ingest_history_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Each history row's quarantine reason (null when fit for training).
+def ingest_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route history rows into a typed table and a quarantine table; each row's reason.
 
-    With ``out_path``, good rows are written as a typed table and bad rows
-    to a quarantine table in the same single pass.
+    One pass writes good rows (unchanged) and bad rows (with the first
+    failing check) under a run folder; the result is read back from the two
+    written tables, so it shows exactly what was stored.
     """
-    df = load(spark, data_dir)
-    if out_path is not None:
-        history.ingest_history(df, out_path)
-    return history.tag_history(df).select("_c0", "trans_num", LABEL_COL, "reason")
+    from .workspace import run_folder
+
+    good, bad = history.ingest_history(load(spark, data_dir), run_folder(spark, data_dir, "ingest"))
+    return (good.select("_c0", "trans_num", LABEL_COL, F.lit(None).cast("string").alias("reason"))
+            .unionByName(bad.select("_c0", "trans_num", LABEL_COL, "reason")))
 
 
 INGEST_HISTORY_CSV_SQL = """

@@ -65,15 +65,15 @@ def tag_history(df: DataFrame) -> DataFrame:
 def ingest_history(df: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Route history rows into a typed good table and a quarantine table.
 
-    One pass over the input writes ``out_path`` partitioned by
-    ``quarantined``: good rows, unchanged, under ``quarantined=false`` and bad
-    rows, unchanged plus their reason, under ``quarantined=true``.  Returns
-    the (good, quarantine) tables as read back from storage.
+    One pass over the input writes ``out_path`` partitioned by ``status``:
+    good rows, unchanged, under ``status=good`` and bad rows, unchanged plus
+    their reason, under ``status=quarantine``.  Returns the (good,
+    quarantine) tables as read back from storage.
     """
-    tagged = tag_history(df).withColumn("quarantined", F.col("reason").isNotNull())
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(out_path)
-    spark = df.sparkSession
-    stored = spark.read.parquet(out_path)
-    good = stored.where(~F.col("quarantined")).drop("quarantined", "reason")
-    bad = stored.where(F.col("quarantined")).drop("quarantined")
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    tagged = tag_history(df).withColumn("status", status)
+    tagged.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    stored = df.sparkSession.read.parquet(out_path)
+    good = stored.where(F.col("status") == "good").drop("status", "reason")
+    bad = stored.where(F.col("status") == "quarantine").drop("status")
     return good, bad
