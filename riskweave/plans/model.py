@@ -91,8 +91,11 @@ def split_side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The tuned model of the data folder, loaded from its saved directory."""
-    return scoring.require_model(training_run(spark, data_dir).model_path)
+    """The tuned model of the data folder, loaded from its saved directory once per session."""
+    run = training_run(spark, data_dir)
+    if "loaded" not in run.extra:
+        run.extra["loaded"] = scoring.require_model(run.model_path)
+    return run.extra["loaded"]
 
 
 # ------------------------------------------------------------ split & tuning

@@ -81,10 +81,21 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
         "key": F.col("key"),
     }
     parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    return (records.select(parsed.alias("event"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
+    return (records.select(parse_once(parsed).alias("event"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
             .select(*[F.col("event").getField(f).alias(f) for f in EVENT_FIELDS], *keep))
 
 
+def parse_once(parsed: Column) -> Column:
+    """The parsed struct, produced by a generator so the text is parsed once per record.
+
+    Filters on decoded fields cannot be pushed below a generator; without
+    it, the optimizer inlines the parse into each pushed-down predicate and
+    every referenced field costs another parse of the whole text.  The
+    one-element array keeps exactly one row per record, null struct included.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object as Spark's JSON reader sees it."""
     return F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
