@@ -12,6 +12,7 @@ folder is kept and shared by every job that needs the model:
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass, field
 
@@ -42,22 +43,45 @@ class TrainingRun:
 
 _RUNS: dict = {}
 
+log = logging.getLogger(__name__)
+
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
 def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, float]:
-    """History rows with class weight and random split side, written once.
+    """History rows with class weight and random split side, written once per session.
 
     The weight ratio is taken over the whole table before the split, and
     training stops with an error when either label is absent.
     """
-    root = root or dataset_root(spark, data_dir)
-    path = f"{root}/prepared_history"
+    key = _key(spark, data_dir) + ("prepared",)
+    if key not in _RUNS:
+        root = root or dataset_root(spark, data_dir)
+        path = f"{root}/prepared_history"
+        hist = history_jobs.load(spark, data_dir)
+        ratio = prepare.class_weight_ratio(hist)
+        materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path)
+        _RUNS[key] = (path, ratio)
+    path, ratio = _RUNS[key]
+    return spark.read.parquet(path), ratio
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> dict:
+    """Rows per label and null count per column from one aggregate; logged and returned."""
     hist = history_jobs.load(spark, data_dir)
-    ratio = prepare.class_weight_ratio(hist)
-    return materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path), ratio
+    y = F.col(LABEL_COL)
+    row = hist.agg(
+        F.count_if(y == 0).alias("_legit"), F.count_if(y == 1).alias("_fraud"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in hist.columns]).first()
+    per_label = {0: row["_legit"], 1: row["_fraud"]}
+    nulls = {c: row[c] for c in hist.columns if row[c]}
+    for label, n in per_label.items():
+        log.info("label %s: %d rows", label, n)
+    for c, n in nulls.items():
+        log.info("column %s: %d nulls", c, n)
+    return {"rows_per_label": per_label, "null_counts": nulls}
 
 
 def training_inputs(df: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FEATURES) -> DataFrame:
@@ -73,21 +97,25 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
     if run is not None:
         return run
     root = dataset_root(spark, data_dir)
+    report = profile_history(spark, data_dir)
     prepared, ratio = prepared_history(spark, data_dir, root)
     train = spread(training_inputs(prepared.where(F.col("split") == "train")))
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
+    for trees, depth, auc in grid:
+        log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
     model_path = training.save_model(best_model, f"{root}/risk_model")
     rf = training.forest_of(best_model)
     run = TrainingRun(root=root, prepared_path=f"{root}/prepared_history", model_path=model_path, grid=grid,
-                      best=(int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))), ratio=ratio)
+                      best=(int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))), ratio=ratio,
+                      extra={"profile": report})
+    log.info("best model: %d trees, depth %d; saved to %s", run.best[0], run.best[1], model_path)
     _RUNS[key] = run
     return run
 
 
 def split_side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     """One side ('train' or 'test') of the training run's split."""
-    run = training_run(spark, data_dir)
-    return spark.read.parquet(run.prepared_path).where(F.col("split") == side)
+    return prepared_history(spark, data_dir)[0].where(F.col("split") == side)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -101,9 +129,8 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 # ------------------------------------------------------------ split & tuning
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train or test for each history row, seeded 80/20 random sampling."""
-    prepared_path = training_run(spark, data_dir).prepared_path
-    return spark.read.parquet(prepared_path).select("_c0", LABEL_COL, "split")
+    """Train or test for each history row, seeded 80/20 random sampling (the training split)."""
+    return prepared_history(spark, data_dir)[0].select("_c0", LABEL_COL, "split")
 
 
 def grid_search_validation(spark: SparkSession, data_dir: str) -> DataFrame:
