@@ -108,6 +108,9 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
     # One scan of the scored rows: the per-score counts (one row per distinct
     # score) are checkpointed, and the cut points, bucket totals and running
     # sums all read that small table.
+    from ..plans.workspace import shared_root
+
+    shared_root(df.sparkSession)
     counts = df.groupBy(F.col(score_col).cast("double").alias("s")).agg(*aggs).checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.where(F.col("s").isNotNull()).select(

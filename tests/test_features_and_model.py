@@ -119,3 +119,10 @@ def test_fixed_forest_fits_training_rows(spark, sf01):
     row = model_jobs.forest_fit(spark, sf01).first()
     assert (row["num_trees"], row["max_depth"]) == (50, 8)
     assert row["train_auc_roc"] >= 0.80
+
+
+def test_held_out_accuracy(spark, sf01):
+    rep = model_jobs.train_risk_model(spark, sf01).first()
+    assert rep["auc_roc"] >= 0.70
+    assert rep["train_rows"] + rep["test_rows"] == history_jobs.history_row_count(spark, sf01).first()["row_count"]
+    assert abs(rep["test_rows"] / (rep["train_rows"] + rep["test_rows"]) - 0.2) <= 0.02
