@@ -12,7 +12,7 @@ from riskweave.plans import topic as topic_jobs
 from riskweave.sources import landed, topic
 from riskweave.sources.schemas import EVENT_FIELDS
 
-import reference_decoder as ref
+import plain_decoder as ref
 
 
 def _same(a, b):
