@@ -60,9 +60,9 @@ def scoring_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregate over the records.  The scoring stream reports the same
     counts as observed metrics while it runs (see streaming.scoring).
     """
-    return drop_counts(topic.decode_events(load_records(spark, data_dir).withColumn(
-        "record_class", topic.record_class()), keep=("record_class",)), "record_class", "total_records",
-        "empty_value")
+    events = topic.decode_events(load_records(spark, data_dir), keep=("value",))
+    classed = events.withColumn("record_class", topic.record_class(decoded=True))
+    return drop_counts(classed, "record_class", "total_records", "empty_value")
 
 
 def drop_counts(events: DataFrame, class_col: str, total_name: str, empty_name: str) -> DataFrame:
@@ -137,8 +137,8 @@ def unseen_category_events(spark: SparkSession, data_dir: str) -> DataFrame:
     is left to the optimizer, which broadcasts a side only when its
     measured size is small.
     """
-    records = load_records(spark, data_dir).where(topic.record_class().isNull())
-    events = topic.decode_events(records, keep=())
+    events = topic.decode_events(load_records(spark, data_dir), keep=("value",))
+    events = events.where(topic.record_class(decoded=True).isNull())
     pairs = events.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES
     ])).alias("p")).select("p.*")

@@ -101,13 +101,28 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
-def record_class(value_col: str = "value") -> Column:
-    """Classify a raw record before decoding: 'empty_value', 'not_json' or null.
+def all_fields_null(fields=EVENT_FIELDS) -> Column:
+    """True when every decoded event field is null."""
+    cond = F.lit(True)
+    for f in fields:
+        cond = cond & F.col(f).isNull()
+    return cond
+
+
+def record_class(value_col: str = "value", decoded: bool = False) -> Column:
+    """Classify a raw record: 'empty_value', 'not_json' or null (one JSON object).
 
     ``empty_value`` is a null or zero-byte value; ``not_json`` a value that
     is not one JSON object.  Other records return null and are classed
     further by whether their numeric inputs decode.
+
+    With ``decoded`` the event fields are already columns: a record with any
+    non-null field was an object, so the object check (a second parse) runs
+    only for the rare records whose fields all decoded to null.
     """
     v = F.col(value_col)
+    not_object = ~is_json_object(v.cast("string"))
+    if decoded:
+        not_object = all_fields_null() & not_object
     return (F.when(v.isNull() | (F.octet_length(v) == 0), F.lit("empty_value"))
-            .when(~is_json_object(v.cast("string")), F.lit("not_json")))
+            .when(not_object, F.lit("not_json")))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from riskweave.operators import features, prepare, training
 from riskweave.plans import history as history_jobs
