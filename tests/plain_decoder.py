@@ -58,6 +58,6 @@ def scorable(ev):
 def clean_line(line):
     if line is None:
         return None
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     return line.rstrip("\r")

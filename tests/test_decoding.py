@@ -117,7 +117,7 @@ def test_scoring_drop_counts(spark, request, folder):
 
 def test_clean_line_rules(spark):
     # made-up lines for the test: byte-order mark, carriage returns, blanks
-    rows = [("﻿{}",), ("{}\r\r",), ("\r",), ("﻿",), ("  ",), ("﻿﻿{}",)]
+    rows = [("\ufeff{}",), ("{}\r\r",), ("\r",), ("\ufeff",), ("  ",), ("\ufeff\ufeff{}",)]
     df = spark.createDataFrame(rows, "line string")
     got = [r[0] for r in df.select(landed.clean_line("line")).collect()]
-    assert got == ["{}", "{}", "", "", "  ", "﻿{}"]
+    assert got == ["{}", "{}", "", "", "  ", "\ufeff{}"]
