@@ -50,27 +50,31 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
-def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, float]:
-    """History rows with class weight and random split side, written once per session.
+def prepare_frame(hist: DataFrame, path: str) -> tuple[DataFrame, float]:
+    """Write history rows with class weight and random split side to ``path``; read them back.
 
     The weight ratio is taken over the whole table before the split, and
     training stops with an error when either label is absent.
     """
+    ratio = prepare.class_weight_ratio(hist)
+    prepared = materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path)
+    return prepared, ratio
+
+
+def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, float]:
+    """The data folder's history with class weight and random split side, written once per session."""
     key = _key(spark, data_dir) + ("prepared",)
     if key not in _RUNS:
         root = root or dataset_root(spark, data_dir)
         path = f"{root}/prepared_history"
-        hist = history_jobs.load(spark, data_dir)
-        ratio = prepare.class_weight_ratio(hist)
-        materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path)
+        _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path)
         _RUNS[key] = (path, ratio)
     path, ratio = _RUNS[key]
     return spark.read.parquet(path), ratio
 
 
-def profile_history(spark: SparkSession, data_dir: str) -> dict:
+def profile_frame(hist: DataFrame) -> dict:
     """Rows per label and null count per column from one aggregate; logged and returned."""
-    hist = history_jobs.load(spark, data_dir)
     y = F.col(LABEL_COL)
     row = hist.agg(
         F.count_if(y == 0).alias("_legit"), F.count_if(y == 1).alias("_fraud"),
@@ -97,7 +101,7 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
     if run is not None:
         return run
     root = dataset_root(spark, data_dir)
-    report = profile_history(spark, data_dir)
+    report = profile_frame(history_jobs.load(spark, data_dir))
     prepared, ratio = prepared_history(spark, data_dir, root)
     train = spread(training_inputs(prepared.where(F.col("split") == "train")))
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
@@ -250,6 +254,20 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_REPORT_COLUMNS = ("train_rows", "test_rows", "num_trees", "max_depth") + evaluate.REPORT_COLUMNS
 
 
+def training_report(prepared: DataFrame, model: PipelineModel, best: tuple) -> DataFrame:
+    """Split sizes, chosen setting and exact test metrics of a trained model, one row."""
+    sizes = prepared.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                         F.count_if(F.col("split") == "test").alias("test_rows")).first()
+    test = prepared.where(F.col("split") == "test")
+    scored = scoring.apply_rules(scoring.model_probability(model, test)).select(
+        LABEL_COL, (F.col("fraud_probability") / 100.0).alias("s"), "ml_prediction")
+    return evaluate.evaluation_report(scored, "s").select(
+        F.lit(sizes["train_rows"]).cast("bigint").alias("train_rows"),
+        F.lit(sizes["test_rows"]).cast("bigint").alias("test_rows"),
+        F.lit(best[0]).cast("int").alias("num_trees"), F.lit(best[1]).cast("int").alias("max_depth"),
+        *evaluate.REPORT_COLUMNS)
+
+
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune, evaluate on the test side and save the model; one report row.
 
@@ -257,17 +275,38 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics (exact AUCs) with the model's fraud probability as score.
     """
     run = training_run(spark, data_dir)
-    prepared = spark.read.parquet(run.prepared_path)
-    sizes = prepared.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                         F.count_if(F.col("split") == "test").alias("test_rows")).withColumn("_k", F.lit(1))
-    model = saved_model(spark, data_dir)
-    test = prepared.where(F.col("split") == "test")
-    scored = scoring.apply_rules(scoring.model_probability(model, test)).select(
-        LABEL_COL, (F.col("fraud_probability") / 100.0).alias("s"), "ml_prediction")
-    report = evaluate.evaluation_report(scored, "s").withColumn("_k", F.lit(1))
-    return sizes.join(report, "_k").select(
-        "train_rows", "test_rows", F.lit(run.best[0]).cast("int").alias("num_trees"),
-        F.lit(run.best[1]).cast("int").alias("max_depth"), *evaluate.REPORT_COLUMNS)
+    return training_report(spark.read.parquet(run.prepared_path), saved_model(spark, data_dir), run.best)
+
+
+def train_from_history(history: DataFrame, work_dir: str, model_path: str, categorical=CATEGORICAL_FEATURES,
+                       tuning: TuningSettings = TuningSettings(),
+                       settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The whole training job for any labelled history frame; returns the one-row report.
+
+    Profiles the history (rows per label, nulls per column), weights the
+    classes over the whole input, splits 80/20 (seed 42) into a table under
+    ``work_dir``, tunes trees and depth on an inner split, refits the winner
+    on the train side, saves the pipeline to ``model_path`` (overwriting;
+    a failed save raises) and evaluates it on the test side.
+    """
+    profile_frame(history)
+    prepared, _ = prepare_frame(history, f"{work_dir.rstrip('/')}/prepared_history")
+    train = spread(training_inputs(prepared.where(F.col("split") == "train"), categorical))
+    best_model, grid = training.tune(train, categorical=categorical, settings=settings, tuning=tuning)
+    for trees, depth, auc in grid:
+        log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
+    training.save_model(best_model, model_path)
+    rf = training.forest_of(best_model)
+    return training_report(prepared, best_model, (int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))))
+
+
+def train_from_csv(spark: SparkSession, csv_path: str, work_dir: str, model_path: str,
+                   infer_types: bool = False, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+    """Train from a header CSV export of the history (declared schema unless ``infer_types``)."""
+    from ..sources import history as history_source
+
+    hist = history_source.read_history_csv(spark, csv_path, infer_types=infer_types)
+    return train_from_history(hist, work_dir, model_path, categorical)
 
 
 # ------------------------------------------------------------ stump

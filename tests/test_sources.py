@@ -37,3 +37,30 @@ def test_ingest_routes_every_row_once(spark, odd):
     bad = tagged.where(F.col("reason").isNotNull()).count()
     kept = history_jobs.feature_drop_count(spark, odd).first()["rows_kept"]
     assert src.count() - bad == kept
+
+
+def test_messages_leave_out_nulls_and_use_utc_milliseconds(spark):
+    import json
+    from datetime import datetime, timezone
+
+    from riskweave.sources.sinks import encode_messages
+
+    # made-up row for the test
+    df = spark.createDataFrame([("t1", None, 1.5, datetime(2026, 3, 9, 1, 2, 3, 456000, tzinfo=timezone.utc))],
+                               "transaction_id string, merchant string, amt double, prediction_timestamp timestamp")
+    value = encode_messages(df).first()["value"]
+    assert json.loads(value) == {"transaction_id": "t1", "amt": 1.5,
+                                 "prediction_timestamp": "2026-03-09T01:02:03.456Z"}
+
+
+def test_training_from_csv(spark, sf001, scratch_dir):
+    from riskweave.plans import model as model_jobs
+    from riskweave.operators.scoring import require_model
+
+    path = os.path.join(scratch_dir, "csv")
+    history.write_history_csv(history_jobs.load(spark, sf001), path)
+    report = model_jobs.train_from_csv(spark, path, os.path.join(scratch_dir, "work"),
+                                       os.path.join(scratch_dir, "model")).first()
+    assert report["train_rows"] + report["test_rows"] == history_jobs.load(spark, sf001).count()
+    assert (report["num_trees"], report["max_depth"]) in {(30, 6), (30, 8), (50, 6), (50, 8)}
+    assert len(require_model(os.path.join(scratch_dir, "model")).stages) == 6  # 3 indexers, encoder, assembler, forest
