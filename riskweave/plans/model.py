@@ -188,6 +188,21 @@ def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.encoded_features(fitted, hist)
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each feature-vector slot in the tuned forest, with the slot's name.
+
+    Names come from the assembled vector's attributes (numerics by name,
+    one-hot slots as ``<column>_vec_<label>``); importances sum to 1.
+    """
+    model = saved_model(spark, data_dir)
+    assembled = model.transform(split_side(spark, data_dir, "train").limit(0))
+    attrs = assembled.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    names = {a["idx"]: a["name"] for group in attrs.values() for a in group}
+    weights = training.forest_of(model).featureImportances.toArray()
+    rows = [(i, names.get(i, f"f{i}"), float(w)) for i, w in enumerate(weights)]
+    return spark.createDataFrame(rows, "slot int, feature_name string, importance double")
+
+
 # ------------------------------------------------------------ scoring
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,11 @@ def test_held_out_accuracy(spark, sf01):
     assert rep["auc_roc"] >= 0.70
     assert rep["train_rows"] + rep["test_rows"] == history_jobs.history_row_count(spark, sf01).first()["row_count"]
     assert abs(rep["test_rows"] / (rep["train_rows"] + rep["test_rows"]) - 0.2) <= 0.02
+
+
+def test_feature_importance_names_every_slot(spark, sf001):
+    rows = model_jobs.feature_importance(spark, sf001).collect()
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    names = [r["feature_name"] for r in sorted(rows, key=lambda r: r["slot"])]
+    assert names[:4] == ["amt", "lat", "long", "city_pop"]
+    assert all(n.startswith(("category_vec_", "gender_vec_", "state_vec_")) for n in names[4:])
