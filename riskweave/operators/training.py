@@ -95,7 +95,12 @@ def stump_pipeline(threshold: float = 150.0, amount_col: str = "amt", seed: int
     ])
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save a fitted pipeline, overwriting any earlier save; a failure raises."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Save a fitted pipeline, encoders included; a failure raises.
+
+    With ``overwrite`` an earlier save at ``path`` is replaced; otherwise an
+    existing path is an error.
+    """
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
     return path

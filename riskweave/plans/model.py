@@ -50,14 +50,14 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
-def prepare_frame(hist: DataFrame, path: str) -> tuple[DataFrame, float]:
+def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False) -> tuple[DataFrame, float]:
     """Write history rows with class weight and random split side to ``path``; read them back.
 
     The weight ratio is taken over the whole table before the split, and
     training stops with an error when either label is absent.
     """
     ratio = prepare.class_weight_ratio(hist)
-    prepared = materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path)
+    prepared = materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path, overwrite)
     return prepared, ratio
 
 
@@ -67,7 +67,7 @@ def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None
     if key not in _RUNS:
         root = root or dataset_root(spark, data_dir)
         path = f"{root}/prepared_history"
-        _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path)
+        _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path, overwrite=True)
         _RUNS[key] = (path, ratio)
     path, ratio = _RUNS[key]
     return spark.read.parquet(path), ratio
@@ -107,7 +107,7 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
         log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
-    model_path = training.save_model(best_model, f"{root}/risk_model")
+    model_path = training.save_model(best_model, f"{root}/risk_model", overwrite=True)
     rf = training.forest_of(best_model)
     run = TrainingRun(root=root, prepared_path=f"{root}/prepared_history", model_path=model_path, grid=grid,
                       best=(int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))), ratio=ratio,
@@ -165,7 +165,7 @@ def fixed_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     if "fixed_forest" not in run.extra:
         pipeline, _ = training.risk_pipeline(settings=settings)
         model = pipeline.fit(spread(training_inputs(split_side(spark, data_dir, "train"))))
-        run.extra["fixed_forest"] = training.save_model(model, f"{run.root}/fixed_forest")
+        run.extra["fixed_forest"] = training.save_model(model, f"{run.root}/fixed_forest", overwrite=True)
     return scoring.require_model(run.extra["fixed_forest"])
 
 
@@ -229,7 +229,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     original = saved_model(spark, data_dir)
-    copy_path = training.save_model(original, f"{training_run(spark, data_dir).root}/risk_model_copy")
+    copy_path = training.save_model(original, f"{training_run(spark, data_dir).root}/risk_model_copy",
+                                    overwrite=True)
     reloaded = scoring.require_model(copy_path)
     test = scoring.keep_scorable(split_side(spark, data_dir, "test"))
     first = original.transform(test).select(
@@ -294,15 +295,16 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_from_history(history: DataFrame, work_dir: str, model_path: str, categorical=CATEGORICAL_FEATURES,
-                       tuning: TuningSettings = TuningSettings(),
-                       settings: ForestSettings = ForestSettings()) -> DataFrame:
+                       tuning: TuningSettings = TuningSettings(), settings: ForestSettings = ForestSettings(),
+                       overwrite_model: bool = False) -> DataFrame:
     """The whole training job for any labelled history frame; returns the one-row report.
 
     Profiles the history (rows per label, nulls per column), weights the
     classes over the whole input, splits 80/20 (seed 42) into a table under
     ``work_dir``, tunes trees and depth on an inner split, refits the winner
-    on the train side, saves the pipeline to ``model_path`` (overwriting;
-    a failed save raises) and evaluates it on the test side.
+    on the train side, saves the pipeline to ``model_path`` (replacing an
+    earlier save only with ``overwrite_model``; a failed save raises) and
+    evaluates it on the test side.  ``work_dir`` must be a new folder.
     """
     profile_frame(history)
     prepared, _ = prepare_frame(history, f"{work_dir.rstrip('/')}/prepared_history")
@@ -310,18 +312,19 @@ def train_from_history(history: DataFrame, work_dir: str, model_path: str, categ
     best_model, grid = training.tune(train, categorical=categorical, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
         log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
-    training.save_model(best_model, model_path)
+    training.save_model(best_model, model_path, overwrite=overwrite_model)
     rf = training.forest_of(best_model)
     return training_report(prepared, best_model, (int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))))
 
 
 def train_from_csv(spark: SparkSession, csv_path: str, work_dir: str, model_path: str,
-                   infer_types: bool = False, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+                   infer_types: bool = False, categorical=CATEGORICAL_FEATURES,
+                   overwrite_model: bool = False) -> DataFrame:
     """Train from a header CSV export of the history (declared schema unless ``infer_types``)."""
     from ..sources import history as history_source
 
     hist = history_source.read_history_csv(spark, csv_path, infer_types=infer_types)
-    return train_from_history(hist, work_dir, model_path, categorical)
+    return train_from_history(hist, work_dir, model_path, categorical, overwrite_model=overwrite_model)
 
 
 # ------------------------------------------------------------ stump
@@ -335,7 +338,7 @@ def stump_run(spark: SparkSession, data_dir: str) -> dict:
     ratio = prepare.class_weight_ratio(hist)
     rows = prepare.add_class_weights(hist, ratio).where(F.col("amt").isNotNull() & ~F.isnan("amt"))
     model = training.stump_pipeline().fit(rows.select("amt", LABEL_COL, WEIGHT_COL))
-    path = training.save_model(model, f"{dataset_root(spark, data_dir)}/stump_model")
+    path = training.save_model(model, f"{dataset_root(spark, data_dir)}/stump_model", overwrite=True)
     run = {"path": path, "ratio": ratio, "fitted": model}
     _RUNS[key] = run
     return run

@@ -49,13 +49,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write a frame once as Parquet and read it back, cutting its lineage.
 
     Later reads are stable (the same rows every time, even after executor
-    loss) and do not recompute the plan.
+    loss) and do not recompute the plan.  An existing ``path`` is an error
+    unless ``overwrite`` (jobs pass it only for folders they created).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

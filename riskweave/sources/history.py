@@ -38,8 +38,8 @@ def read_history_csv(spark: SparkSession, path: str, infer_types: bool = False)
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
-    """Export the history as a header CSV folder, one file per partition."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Export the history as a header CSV folder (a new path), one file per partition."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
@@ -65,14 +65,14 @@ def tag_history(df: DataFrame) -> DataFrame:
 def ingest_history(df: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Route history rows into a typed good table and a quarantine table.
 
-    One pass over the input writes ``out_path`` partitioned by ``status``:
+    One pass over the input writes ``out_path`` (a new path) partitioned by ``status``:
     good rows, unchanged, under ``status=good`` and bad rows, unchanged plus
     their reason, under ``status=quarantine``.  Returns the (good,
     quarantine) tables as read back from storage.
     """
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     tagged = tag_history(df).withColumn("status", status)
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(out_path)
     stored = df.sparkSession.read.parquet(out_path)
     good = stored.where(F.col("status") == "good").drop("status", "reason")
     bad = stored.where(F.col("status") == "quarantine").drop("status")

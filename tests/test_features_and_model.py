@@ -85,7 +85,9 @@ def test_save_overwrites_and_failed_load_raises(spark, scratch_dir):
     model = training.stump_pipeline(threshold=10.0).fit(df)
     path = f"{scratch_dir}/m"
     training.save_model(model, path)
-    training.save_model(model, path)
+    with pytest.raises(Exception):
+        training.save_model(model, path)
+    training.save_model(model, path, overwrite=True)
     from riskweave.operators.scoring import require_model
     a = model.transform(df).select(vector_to_array("probability")[1].alias("p")).collect()
     b = require_model(path).transform(df).select(vector_to_array("probability")[1].alias("p")).collect()
