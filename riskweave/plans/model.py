@@ -89,8 +89,13 @@ def profile_frame(hist: DataFrame) -> dict:
 
 
 def training_inputs(df: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FEATURES) -> DataFrame:
-    """Only the columns a fit reads, so cached splits stay narrow."""
-    return df.select(*numerics, *categorical, LABEL_COL, WEIGHT_COL)
+    """Only the columns a fit reads, so cached splits stay narrow.
+
+    Rows whose label is not 0 or 1 are left out of fits (the quarantine
+    rule of ingest); a stray label value would otherwise make the forest
+    a three-class model.
+    """
+    return df.where(F.col(LABEL_COL).isin(0, 1)).select(*numerics, *categorical, LABEL_COL, WEIGHT_COL)
 
 
 def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = TuningSettings(),

@@ -135,3 +135,12 @@ def test_feature_importance_names_every_slot(spark, sf001):
     names = [r["feature_name"] for r in sorted(rows, key=lambda r: r["slot"])]
     assert names[:4] == ["amt", "lat", "long", "city_pop"]
     assert all(n.startswith(("category_vec_", "gender_vec_", "state_vec_")) for n in names[4:])
+
+
+def test_training_inputs_skip_invalid_labels(spark):
+    # made-up rows for the test, one with an invalid label
+    df = spark.createDataFrame([(1.0, 1.0, 1.0, 1, "a", "F", "NY", 0, 1.0), (1.0, 1.0, 1.0, 1, "a", "F", "NY", 2, 1.0),
+                                (1.0, 1.0, 1.0, 1, "a", "F", "NY", None, 1.0)],
+                               "amt double, lat double, long double, city_pop int, category string, gender string, "
+                               "state string, is_fraud int, classWeight double")
+    assert [r["is_fraud"] for r in model_jobs.training_inputs(df).collect()] == [0]
