@@ -7,13 +7,15 @@ They are computed without a single-partition window:
 
 1. count positives and negatives per distinct score (partial aggregation);
 2. checkpoint those counts (one scan of the input), then cut the distinct
-   scores into ``buckets`` ranges at approximate quantiles (a scalar
-   subquery yields the bounded list of cut points);
-3. total each range (at most ``buckets`` rows) and turn those totals into
-   offsets with a window over that small table, joined back by broadcast;
+   scores into ranges of about a million scores each at approximate
+   quantiles (a bounded list of cut points) and bucket them by binary search;
+3. total each range (at most a few thousand rows) and turn those totals
+   into offsets with a window over that small table, joined back by
+   broadcast;
 4. within each range, a window partitioned by range adds the running sums.
 
-So the work spreads over ``buckets`` tasks whatever the number of rows.
+So no task ever holds more than about a million distinct scores, whatever
+the number of rows.
 """
 
 from __future__ import annotations
@@ -85,8 +87,13 @@ def fraud_class_metrics(counts: DataFrame) -> DataFrame:
     return counts.select(*[v.alias(k) for k, v in cols.items()])
 
 
+def bucket_count(distinct_scores: int, per_bucket: int = 1_000_000, most: int = 4096) -> int:
+    """Buckets for the running totals: about ``per_bucket`` distinct scores each, at most ``most``."""
+    return max(1, min(most, -(-distinct_scores // per_bucket)))
+
+
 def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_COL,
-                         buckets: int = 64, prediction_col: str | None = None) -> DataFrame:
+                         buckets: int | None = None, prediction_col: str | None = None) -> DataFrame:
     """Per distinct score: pos, neg, and running totals tp, fp, rank in descending score order.
 
     Also carries the overall totals P and N and the number of distinct
@@ -96,9 +103,15 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
     in the confusion counts only.
 
     The per-score counts are computed eagerly and checkpointed to the
-    session's checkpoint folder; the cut points come from a scalar subquery
-    (``percentile_approx`` over the distinct scores) on that table.
+    session's checkpoint folder.  ``buckets`` (default: from the number of
+    distinct scores, see ``bucket_count``) ranges are cut at approximate
+    quantiles of that small table, and a Bucketizer assigns each score its
+    range by binary search.
     """
+    from pyspark.ml.feature import Bucketizer
+
+    from ..plans.workspace import shared_root
+
     y = F.col(label_col)
     aggs = [F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")]
     if prediction_col is not None:
@@ -108,16 +121,18 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
     # One scan of the scored rows: the per-score counts (one row per distinct
     # score) are checkpointed, and the cut points, bucket totals and running
     # sums all read that small table.
-    from ..plans.workspace import shared_root
-
     shared_root(df.sparkSession)
     counts = df.groupBy(F.col(score_col).cast("double").alias("s")).agg(*aggs).checkpoint(eager=True)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.where(F.col("s").isNotNull()).select(
-        F.percentile_approx("s", probs, 10000).alias("cuts")).scalar()
-    counts = counts.withColumn("cuts", cuts).withColumn(
-        "bucket", F.when(F.col("s").isNotNull(), F.size(F.filter("cuts", lambda c: c < F.col("s"))))).drop("cuts")
     scored = counts.where(F.col("s").isNotNull())
+    if buckets is None:
+        buckets = bucket_count(scored.count())
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(scored.approxQuantile("s", probs, 0.5 / buckets))) if probs else []
+    splits = [float("-inf")] + [c for c in cuts if c == c] + [float("inf")]
+    if len(splits) > 2:
+        scored = Bucketizer(splits=splits, inputCol="s", outputCol="bucket", handleInvalid="keep").transform(scored)
+    else:
+        scored = scored.withColumn("bucket", F.lit(0.0))
     per_bucket = scored.groupBy("bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count(F.lit(1)).alias("b_n"))
     higher = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
@@ -133,11 +148,18 @@ def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_C
     )
     within = Window.partitionBy("bucket").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, 0)
     extra = [c for c in ("c_tn", "c_fp", "c_fn", "c_tp") if c in counts.columns]
-    return (counts.join(F.broadcast(offsets), "bucket", "left")
-            .select("s", "pos", "neg", "P", "N", "D", *extra,
-                    (F.col("tp0") + F.sum("pos").over(within)).alias("tp"),
-                    (F.col("fp0") + F.sum("neg").over(within)).alias("fp"),
-                    (F.col("rank0") + F.count(F.lit(1)).over(within)).alias("rank")))
+    on_curve = (scored.join(F.broadcast(offsets), "bucket")
+                .select("s", "pos", "neg", "P", "N", "D", *extra,
+                        (F.col("tp0") + F.sum("pos").over(within)).alias("tp"),
+                        (F.col("fp0") + F.sum("neg").over(within)).alias("fp"),
+                        (F.col("rank0") + F.count(F.lit(1)).over(within)).alias("rank")))
+    if not extra:
+        return on_curve
+    # Rows without a score count only toward the confusion counts.
+    off_curve = counts.where(F.col("s").isNull()).select(
+        "s", "pos", "neg", *[F.lit(None).cast("long").alias(c) for c in ("P", "N", "D")], *extra,
+        *[F.lit(None).cast("long").alias(c) for c in ("tp", "fp", "rank")])
+    return on_curve.unionByName(off_curve)
 
 
 def _curve_terms(group_pos, group_neg, tp, fp, P, N):
@@ -182,7 +204,7 @@ def _thin(totals: DataFrame, num_bins: int, extra=()) -> DataFrame:
 
 
 def curve_areas(df: DataFrame, score_col: str, label_col: str = LABEL_COL, num_bins: int = 0,
-                buckets: int = 64) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """One row: auc_roc and auc_pr of a score against a 0/1 label.
 
     ``num_bins`` 0 gives the exact areas (tied scores form one step: half
@@ -199,7 +221,7 @@ def curve_areas(df: DataFrame, score_col: str, label_col: str = LABEL_COL, num_b
 
 def evaluation_report(df: DataFrame, score_col: str, label_col: str = LABEL_COL,
                       prediction_col: str = "ml_prediction", num_bins: int = 0,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """One-row report: both areas, confusion counts, overall and fraud-class metrics.
 
     The confusion counts ride along with the per-score counts, so one
