@@ -88,8 +88,12 @@ def fraud_class_metrics(counts: DataFrame) -> DataFrame:
 
 
 def bucket_count(distinct_scores: int, per_bucket: int = 1_000_000, most: int = 4096) -> int:
-    """Buckets for the running totals: about ``per_bucket`` distinct scores each, at most ``most``."""
-    return max(1, min(most, -(-distinct_scores // per_bucket)))
+    """Buckets for the running totals: about ``per_bucket`` distinct scores each, 2 to ``most``.
+
+    At least two, so buckets always come from cut points and the offsets
+    join back on a real key.
+    """
+    return max(2, min(most, -(-distinct_scores // per_bucket)))
 
 
 def score_running_totals(df: DataFrame, score_col: str, label_col: str = LABEL_COL,
