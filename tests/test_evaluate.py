@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from riskweave.operators import evaluate
 
@@ -72,3 +74,21 @@ def test_report_counts_every_row(spark):
     roc, pr = brute_force([(s, y) for s, y, _ in rows if s is not None])
     assert r["auc_roc"] == pytest.approx(roc)
     assert r["auc_pr"] == pytest.approx(pr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]), st.sampled_from([0, 1])),
+                min_size=1, max_size=40),
+       st.integers(min_value=2, max_value=6))
+def test_areas_match_brute_force_on_generated_input(spark, rows, buckets):
+    df = spark.createDataFrame(rows, "s double, is_fraud int")
+    got = evaluate.curve_areas(df, "s", buckets=buckets).first()
+    roc, pr = brute_force(rows)
+    if roc is None:
+        assert got["auc_roc"] is None
+    else:
+        assert got["auc_roc"] == pytest.approx(roc, abs=1e-9)
+    if pr is None:
+        assert got["auc_pr"] is None
+    else:
+        assert got["auc_pr"] == pytest.approx(pr, abs=1e-9)
