@@ -50,11 +50,13 @@ def feature_stages(categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FEATURES,
     block.  The assembler skips rows with a null or NaN numeric input.
     """
     categorical = list(categorical)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
-                            outputCols=[f"{c}_vec" for c in categorical], dropLast=True)
-    stages = indexers + ([encoder] if categorical else [])
+    stages = []
+    if categorical:
+        # One indexer over all columns learns every vocabulary in a single pass.
+        stages.append(StringIndexer(inputCols=categorical, outputCols=[f"{c}_index" for c in categorical],
+                                    handleInvalid="keep", stringOrderType="frequencyDesc"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
+                                    outputCols=[f"{c}_vec" for c in categorical], dropLast=True))
     assembler = VectorAssembler(inputCols=list(numerics) + [f"{c}_vec" for c in categorical],
                                 outputCol=features_col, handleInvalid="skip")
     return stages + [assembler]
@@ -77,7 +79,14 @@ def encoded_features(fitted_features, df: DataFrame, keep=("_c0",)) -> DataFrame
 
 
 def model_vocabulary(fitted_model) -> list[tuple[str, list[str]]]:
-    """(input column, labels) of every fitted StringIndexer of a model."""
+    """(input column, labels) of every column a fitted StringIndexer of a model encodes."""
     from pyspark.ml.feature import StringIndexerModel
 
-    return [(s.getInputCol(), list(s.labels)) for s in fitted_model.stages if isinstance(s, StringIndexerModel)]
+    out = []
+    for s in fitted_model.stages:
+        if isinstance(s, StringIndexerModel):
+            if s.isSet("inputCol"):
+                out.append((s.getInputCol(), list(s.labels)))
+            else:
+                out += [(c, list(labels)) for c, labels in zip(s.getInputCols(), s.labelsArray)]
+    return out

@@ -63,4 +63,4 @@ def test_training_from_csv(spark, sf001, scratch_dir):
                                        os.path.join(scratch_dir, "model")).first()
     assert report["train_rows"] + report["test_rows"] == history_jobs.load(spark, sf001).count()
     assert (report["num_trees"], report["max_depth"]) in {(30, 6), (30, 8), (50, 6), (50, 8)}
-    assert len(require_model(os.path.join(scratch_dir, "model")).stages) == 6  # 3 indexers, encoder, assembler, forest
+    assert len(require_model(os.path.join(scratch_dir, "model")).stages) == 4  # indexer, encoder, assembler, forest
