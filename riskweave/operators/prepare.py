@@ -48,12 +48,15 @@ def class_weight_ratio(df: DataFrame, label_col: str = LABEL_COL) -> float:
     """
     y = F.col(label_col)
     row = df.agg(F.count_if(y == 0).alias("legit"), F.count_if(y == 1).alias("fraud")).first()
-    if not row["fraud"] or not row["legit"]:
-        raise ValueError(
-            f"cannot weight classes: {row['legit']} legitimate and {row['fraud']} fraud rows; "
-            "training needs both labels"
-        )
-    return row["legit"] / row["fraud"]
+    return ratio_from_counts(row["legit"], row["fraud"])
+
+
+def ratio_from_counts(legit: int, fraud: int) -> float:
+    """Legit / fraud; raises when either class is absent."""
+    if not fraud or not legit:
+        raise ValueError(f"cannot weight classes: {legit} legitimate and {fraud} fraud rows; "
+                         "training needs both labels")
+    return legit / fraud
 
 
 def with_keyed_split(df: DataFrame, key: str = "_c0", test_percent: int = 20, salt: str = "split") -> DataFrame:

@@ -50,24 +50,28 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
-def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False) -> tuple[DataFrame, float]:
+def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False,
+                  ratio: float | None = None) -> tuple[DataFrame, float]:
     """Write history rows with class weight and random split side to ``path``; read them back.
 
-    The weight ratio is taken over the whole table before the split, and
-    training stops with an error when either label is absent.
+    The weight ratio (computed here unless given) is taken over the whole
+    table before the split, and training stops with an error when either
+    label is absent.
     """
-    ratio = prepare.class_weight_ratio(hist)
+    if ratio is None:
+        ratio = prepare.class_weight_ratio(hist)
     prepared = materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path, overwrite)
     return prepared, ratio
 
 
-def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, float]:
+def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None,
+                     ratio: float | None = None) -> tuple[DataFrame, float]:
     """The data folder's history with class weight and random split side, written once per session."""
     key = _key(spark, data_dir) + ("prepared",)
     if key not in _RUNS:
         root = root or dataset_root(spark, data_dir)
         path = f"{root}/prepared_history"
-        _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path, overwrite=True)
+        _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path, overwrite=True, ratio=ratio)
         _RUNS[key] = (path, ratio)
     path, ratio = _RUNS[key]
     return spark.read.parquet(path), ratio
@@ -107,7 +111,8 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
         return run
     root = dataset_root(spark, data_dir)
     report = profile_frame(history_jobs.load(spark, data_dir))
-    prepared, ratio = prepared_history(spark, data_dir, root)
+    labels = report["rows_per_label"]
+    prepared, ratio = prepared_history(spark, data_dir, root, prepare.ratio_from_counts(labels[0], labels[1]))
     train = spread(training_inputs(prepared.where(F.col("split") == "train")))
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
@@ -311,8 +316,9 @@ def train_from_history(history: DataFrame, work_dir: str, model_path: str, categ
     earlier save only with ``overwrite_model``; a failed save raises) and
     evaluates it on the test side.  ``work_dir`` must be a new folder.
     """
-    profile_frame(history)
-    prepared, _ = prepare_frame(history, f"{work_dir.rstrip('/')}/prepared_history")
+    labels = profile_frame(history)["rows_per_label"]
+    prepared, _ = prepare_frame(history, f"{work_dir.rstrip('/')}/prepared_history",
+                                ratio=prepare.ratio_from_counts(labels[0], labels[1]))
     train = spread(training_inputs(prepared.where(F.col("split") == "train"), categorical))
     best_model, grid = training.tune(train, categorical=categorical, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
