@@ -92,3 +92,21 @@ def test_areas_match_brute_force_on_generated_input(spark, rows, buckets):
         assert got["auc_pr"] is None
     else:
         assert got["auc_pr"] == pytest.approx(pr, abs=1e-9)
+
+
+def test_bucket_count_bounds():
+    assert evaluate.bucket_count(0) == 2
+    assert evaluate.bucket_count(10) == 2
+    assert evaluate.bucket_count(5_000_000) == 5
+    assert evaluate.bucket_count(10**12) == 4096
+    assert evaluate.bucket_count(2_500, per_bucket=1_000) == 3
+
+
+def test_many_buckets_match_few(spark):
+    rnd = random.Random(11)
+    rows = [(round(rnd.random(), 3), 1 if rnd.random() < 0.2 else 0) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "s double, is_fraud int")
+    few = evaluate.curve_areas(df, "s", buckets=2).first()
+    many = evaluate.curve_areas(df, "s", buckets=200).first()
+    assert many["auc_roc"] == pytest.approx(few["auc_roc"], abs=1e-12)
+    assert many["auc_pr"] == pytest.approx(few["auc_pr"], abs=1e-12)
