@@ -124,3 +124,32 @@ def test_prepare_scoring_keeps_every_record(spark, sf01):
     row = df.select("classWeight", "processing_timestamp").distinct().collect()
     assert len(row) == 1 and row[0]["classWeight"] == 1.0
     assert row[0]["processing_timestamp"] == datetime(2026, 3, 9)
+
+
+def test_schema_check_flags_mismatches(spark, sf001):
+    from pyspark.sql import types as T
+
+    from riskweave.sources.schemas import EVENT_SCHEMA
+
+    hist = history_jobs.load(spark, sf001).schema
+    assert all(r[3] for r in topic_jobs.feature_schema_rows(hist))
+    # made-up event schema for the test: amt arrives as text and state is missing
+    broken = T.StructType([T.StructField(f.name, T.StringType() if f.name == "amt" else f.dataType)
+                           for f in EVENT_SCHEMA.fields if f.name != "state"])
+    rows = {r[0]: r for r in topic_jobs.feature_schema_rows(hist, broken)}
+    assert rows["amt"][1:] == ("double", "string", False)
+    assert rows["state"][1:] == ("string", None, False)
+    with pytest.raises(ValueError):
+        topic_jobs.check_feature_schema(hist, broken)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_classing_after_decoding_matches_classing_before(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from riskweave.sources import topic
+
+    data_dir = request.getfixturevalue(folder)
+    events = topic.decode_events(topic_jobs.load_records(spark, data_dir), keep=("value", "partition", "offset"))
+    both = events.select(topic.record_class(decoded=True).alias("a"), topic.record_class().alias("b"))
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
