@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import benchmark_matches
 from riskweave.llm.language_id import fit_languages, label_languages
+from riskweave.llm.language_model import score_texts
 from riskweave.llm.mixing import mix_sources
+from riskweave.llm.near_dedup import near_duplicates
 from riskweave.llm.substring_dedup import repeated_passages
 from riskweave.llm.surrogates import replace_personal_data
 from riskweave.plans.workspace import table_path
@@ -64,3 +66,13 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = benchmark_matches(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
     items = F.array_join("items", ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), "contaminated", "matches")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it stays for the group."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document by a model of six sevenths of them."""
+    return score_texts(documents(spark, data_dir).select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out")))
