@@ -245,3 +245,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     out = sketches.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of near-duplicates, with all their columns.
+
+    One row of each group stays; of rows with the same ``doc_id`` and text, one
+    stays.  Where an id has several texts, all stay unless none of them stands
+    for its group.  Texts without words all stay.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.when(F.col("n_shingles") > 0, 1)).alias("n"))
+    # Few ids are left out or stand in several rows, and only these are looked up.
+    odd = checkpointed(groups.where("not kept or n > 1").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")))
+    marked = docs.join(F.broadcast(odd) if odd.count() <= MOST_SENT else odd, F.col("doc_id") == F.col("_id"), "left")
+    once, repeated = marked.where("_id is null"), marked.where("_kept").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(*docs.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.decontamination import benchmark_matches
 from riskweave.llm.language_id import fit_languages, label_languages
 from riskweave.llm.language_model import score_texts
+from riskweave.llm.line_dedup import without_repeated_lines
 from riskweave.llm.mixing import mix_sources
 from riskweave.llm.near_dedup import near_duplicates
 from riskweave.llm.substring_dedup import repeated_passages
@@ -76,3 +77,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document by a model of six sevenths of them."""
     return score_texts(documents(spark, data_dir).select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out")))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier one has, up to two edits."""
+    return without_repeated_lines(documents(spark, data_dir), counts=("n_lines", "n_removed"))
