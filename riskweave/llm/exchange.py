@@ -1,6 +1,6 @@
 """Asking the whole corpus which hashed keys repeat, without moving the rows that hold them.
 
-Documents are dealt into chunks of a few megabytes by a hash, so that no
+Documents are dealt into chunks of two megabytes by a hash, so that no
 source or popular text gathers in one task.  A chunk sends each of its
 distinct keys once, packed by bucket; a bucket sees all chunks that hold a
 key and answers with one bit per key.  A key held by a third of all rows
@@ -20,9 +20,9 @@ QUESTION = "bucket int, asker int, topic int, keys binary, repeated binary"
 ANSWER = "asker int, topic int, bucket int, shared binary"
 #: Column that names a document's chunk.
 CHUNK = "_chunk_no"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Text whose keys go to one bucket.
-BUCKET_BYTES = 4 * CHUNK_BYTES
+BUCKET_BYTES = 8 * CHUNK_BYTES
 
 
 def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:

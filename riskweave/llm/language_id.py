@@ -114,7 +114,8 @@ def fit_languages(labelled: DataFrame, sample: int = 1000, clusters: int = 4, re
     idf = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 0.05).astype(np.float32)
     shares = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = labelled.join(shares, "lang").where(place < F.col("share")).select("text", "lang")
+    # The model itself holds every language, so the table of their shares is no larger matter.
+    picked = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
 
     def of_language(table: pa.Table) -> pa.Table:
         return cluster(table, idf, clusters)

@@ -102,13 +102,16 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
-def shards(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.Table]:
-    """Cut record batches so that each part holds about ``limit`` bytes of text, one row at least."""
+def shards(batches: Iterator[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[pa.Table]:
+    """Cut record batches so that each part holds about ``limit`` bytes of text, one row at least.
+
+    A row counts for 4 KB more than its text, so short texts don't gather by the thousand.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.array(pc.fill_null(pc.binary_length(batch["text"]), 0), np.int64)
-        part = np.cumsum(sizes) // limit
+        part = np.cumsum(sizes + 4096) // limit
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
         table = pa.Table.from_batches([batch])
         for start, end in zip(cuts, cuts[1:]):
