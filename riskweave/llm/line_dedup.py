@@ -10,6 +10,7 @@ distance table in one machine word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +35,24 @@ _SHARED, _FIRST, _CLOSE = 0, 1, 2
 _CANDIDATE = "key long, doc_id long, line int, asker int, text string"
 
 
-def segment_keys(line: str) -> set[int]:
-    """Hashes of the substrings that a line within ``EDITS`` and no longer than this one could hold as a segment."""
-    keys, parts = set(), EDITS + 1
+@lru_cache(1 << 14)
+def segment_places(length: int) -> list[tuple[int, int, int]]:
+    """Where a line of this length looks for segments: start, end, and a number for the segment's own length and part."""
+    places, parts = [], EDITS + 1
     for shorter in range(EDITS + 1):
-        length = len(line) - shorter
+        other = length - shorter
         for part in range(parts):
-            start, end = part * length // parts, (part + 1) * length // parts
+            start, end = part * other // parts, (part + 1) * other // parts
             # More shift than edits are left before or after the segment would mean another segment matches.
             low = max(-part, shorter - (EDITS - part))
             high = min(part, shorter + (EDITS - part))
-            for shift in range(low, high + 1):
-                if 0 <= start + shift and end + shift <= len(line):
-                    keys.add(xxhash.xxh3_64_intdigest(line[start + shift : end + shift], length * parts + part))
-    return keys
+            places += [(start + s, end + s, other * parts + part) for s in range(low, high + 1) if 0 <= start + s and end + s <= length]
+    return places
+
+
+def segment_keys(line: str) -> set[int]:
+    """Hashes of the substrings that a line within ``EDITS`` and no longer than this one could hold as a segment."""
+    return {xxhash.xxh3_64_intdigest(line[start:end], part) for start, end, part in segment_places(len(line))}
 
 
 def within(lines: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
