@@ -120,7 +120,7 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compare_block(table: pa.Table) -> pa.Table:
     """Links between the documents outside a list's largest component and a block of all its members.
 
-    Each outside document gets one link to each component that it reaches.
+    The links join what belongs together, not each pair that is alike.
     """
     outside = np.array(table["outside"], bool)
     node, component = np.array(table["node"], np.int64), np.array(table["component"], np.int64)
@@ -142,9 +142,20 @@ def compare_block(table: pa.Table) -> pa.Table:
             part[row_of[owner[side]], slot[side] - start] = 1
         shared += left @ right.T
     alike = LIKE[1] * shared >= LIKE[0] * (sizes[rows][:, None] + sizes[columns][None, :] - shared)
-    x, y = np.nonzero(alike & (component[rows][:, None] != component[columns][None, :]))
-    _, first = np.unique(np.stack([x, component[columns][y]]), axis=1, return_index=True)
-    return pa.table({"a": pa.array(node[rows][x[first]], pa.int64()), "b": pa.array(node[columns][y[first]], pa.int64())})
+    alike &= component[rows][:, None] != component[columns][None, :]
+    # What hangs together is told by one link for each document, to the first of its group.
+    group = np.arange(len(rows))
+    while True:
+        told = np.where(alike, group[:, None], len(rows)).min(axis=0, initial=len(rows))
+        new = np.minimum(group, np.where(alike, told[None, :], len(rows)).min(axis=1, initial=len(rows)))
+        if (new == group).all():
+            break
+        group = new
+    moved, met = np.flatnonzero(group != np.arange(len(rows))), np.flatnonzero(told < len(rows))
+    first = np.concatenate([node[rows][moved], node[columns][met]])
+    second = np.concatenate([node[rows][group[moved]], node[rows][told[met]]])
+    differ = first != second
+    return pa.table({"a": pa.array(first[differ], pa.int64()), "b": pa.array(second[differ], pa.int64())})
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
