@@ -41,13 +41,17 @@ def add_class_weights(df: DataFrame, ratio: float, label_col: str = LABEL_COL,
     return df.withColumn(weight_col, F.when(F.col(label_col) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
 
 
-def class_weight_ratio(df: DataFrame, label_col: str = LABEL_COL) -> float:
-    """Legit / fraud row count over the whole input; raises when a class is absent.
+def class_weight_ratio(df: DataFrame, label_col: str = LABEL_COL, missing: float | None = None) -> float:
+    """Legit / fraud row count over the whole input.
 
-    A single aggregate returns the two counts to the driver.
+    Without rows of one class there is no ratio: the result is ``missing``,
+    or an error where that isn't given, as training needs both.  A single
+    aggregate returns the two counts to the driver.
     """
     y = F.col(label_col)
     row = df.agg(F.count_if(y == 0).alias("legit"), F.count_if(y == 1).alias("fraud")).first()
+    if missing is not None and not (row["legit"] and row["fraud"]):
+        return missing
     return ratio_from_counts(row["legit"], row["fraud"])
 
 

@@ -101,7 +101,7 @@ FROM c
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's training weight: the legit/fraud ratio for fraud rows, 1.0 otherwise."""
     df = load(spark, data_dir)
-    ratio = prepare.class_weight_ratio(df)
+    ratio = prepare.class_weight_ratio(df, missing=1.0)
     return prepare.add_class_weights(df, ratio).select("_c0", LABEL_COL, "classWeight")
 
 

@@ -47,7 +47,11 @@ log = logging.getLogger(__name__)
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+    """The session, the data folder and the state of its history's files: changed data is prepared anew."""
+    files = history_jobs.load(spark, data_dir).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("h"))
+    state = files.distinct().agg(F.count("*"), F.bit_xor("h")).first()
+    return spark.sparkContext.applicationId, os.path.abspath(data_dir), *state
 
 
 def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False,
@@ -64,13 +68,12 @@ def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False,
     return prepared, ratio
 
 
-def prepared_history(spark: SparkSession, data_dir: str, root: str | None = None,
+def prepared_history(spark: SparkSession, data_dir: str,
                      ratio: float | None = None) -> tuple[DataFrame, float]:
     """The data folder's history with class weight and random split side, written once per session."""
     key = _key(spark, data_dir) + ("prepared",)
     if key not in _RUNS:
-        root = root or dataset_root(spark, data_dir)
-        path = f"{root}/prepared_history"
+        path = f"{run_folder(spark, data_dir, 'training')}/prepared_history"
         _, ratio = prepare_frame(history_jobs.load(spark, data_dir), path, overwrite=True, ratio=ratio)
         _RUNS[key] = (path, ratio)
     path, ratio = _RUNS[key]
@@ -103,23 +106,27 @@ def training_inputs(df: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NU
 
 
 def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = TuningSettings(),
-                 settings: ForestSettings = ForestSettings()) -> TrainingRun:
-    """Tune, refit and save the risk model for a data folder (once per session)."""
+                 settings: ForestSettings = ForestSettings(), again: bool = False) -> TrainingRun:
+    """Tune, refit and save the risk model for a data folder.
+
+    A run of this session serves again while the data hasn't changed, unless
+    ``again`` asks for a new one.
+    """
     key = _key(spark, data_dir)
-    run = _RUNS.get(key)
+    run = None if again else _RUNS.get(key)
     if run is not None:
         return run
     root = dataset_root(spark, data_dir)
     report = profile_frame(history_jobs.load(spark, data_dir))
     labels = report["rows_per_label"]
-    prepared, ratio = prepared_history(spark, data_dir, root, prepare.ratio_from_counts(labels[0], labels[1]))
+    prepared, ratio = prepared_history(spark, data_dir, prepare.ratio_from_counts(labels[0], labels[1]))
     train = spread(training_inputs(prepared.where(F.col("split") == "train")))
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
         log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
     model_path = training.save_model(best_model, f"{root}/risk_model", overwrite=True)
     rf = training.forest_of(best_model)
-    run = TrainingRun(root=root, prepared_path=f"{root}/prepared_history", model_path=model_path, grid=grid,
+    run = TrainingRun(root=root, prepared_path=_RUNS[key + ("prepared",)][0], model_path=model_path, grid=grid,
                       best=(int(rf.getNumTrees), int(rf.getOrDefault("maxDepth"))), ratio=ratio,
                       extra={"profile": report})
     log.info("best model: %d trees, depth %d; saved to %s", run.best[0], run.best[1], model_path)
@@ -300,7 +307,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The report has the split sizes, the chosen setting and the test
     metrics (exact AUCs) with the model's fraud probability as score.
     """
-    run = training_run(spark, data_dir)
+    run = training_run(spark, data_dir, again=True)
     return training_report(spark.read.parquet(run.prepared_path), saved_model(spark, data_dir), run.best)
 
 

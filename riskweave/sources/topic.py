@@ -47,19 +47,25 @@ def archive_stream(
     spark: SparkSession,
     folder: str,
     glob: str = "*.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a folder of Parquet topic records as a file stream.
+    """Read Parquet topic records as a file stream.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch;
-    a restart with the same checkpoint skips files already processed.
+    ``glob`` is a pattern for names of files anywhere below ``folder``, or the
+    plain name of a table in it, which is one file or a folder of part files.
+    Files are taken oldest first, all that are there or
+    ``max_files_per_trigger`` per micro-batch, however old they are; a
+    restart with the same checkpoint skips files already processed.
     """
     reader = (spark.readStream.schema(ENVELOPE_SCHEMA)
-              .option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if any(c in glob for c in "*?[{"):
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # A stream takes a single file only by a pattern, so the name becomes one that nothing else fits.
+    return reader.parquet(f"{folder.rstrip('/')}/{glob[:-1]}[{glob[-1]}]")
 
 
 def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
@@ -80,11 +86,22 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
         "offset": F.col("offset"),
         "key": F.col("key"),
     }
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
+    parsed = parse_object(F.col("value").cast("string"), EVENT_SCHEMA)
     return (records.select(parse_once(parsed).alias("event"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
             .select(*[F.col("event").getField(f).alias(f) for f in EVENT_FIELDS], *keep))
 
 
+def parse_object(text: Column, schema: T.DataType) -> Column:
+    """The text parsed as exactly one JSON object, else null.
+
+    The JSON reader stops after the first value of a text.  As a field of an
+    object around it, the text has to be one whole value: anything after it,
+    such as a second object, is an error.
+    """
+    wrapped = F.concat(F.lit('{"event":'), text, F.lit("}"))
+    return F.from_json(wrapped, T.StructType([T.StructField("event", schema)])).getField("event")
+
+
 def parse_once(parsed: Column) -> Column:
     """The parsed struct, produced by a generator so the text is parsed once per record.
 
@@ -97,8 +114,8 @@ def parse_once(parsed: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object as Spark's JSON reader sees it."""
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
+    """True when the text is exactly one JSON object."""
+    return F.coalesce(parse_object(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
 
 
 def all_fields_null(fields=EVENT_FIELDS) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from riskweave.plans import landed as landed_jobs
 from riskweave.plans import topic as topic_jobs
 from riskweave.sources import landed, topic
-from riskweave.sources.schemas import EVENT_FIELDS
+from riskweave.sources.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 import plain_decoder as ref
 
@@ -121,3 +121,11 @@ def test_clean_line_rules(spark):
     df = spark.createDataFrame(rows, "line string")
     got = [r[0] for r in df.select(landed.clean_line("line")).collect()]
     assert got == ["{}", "{}", "", "", "  ", "\ufeff{}"]
+
+
+@pytest.mark.parametrize("text", ['{"amt":1.5} trailing', '{"amt":1.5}{"amt":2}', '{"amt":1.5}] x', '[{"amt":1.5}]', '{"amt":1.5', "1.5", "null"])
+def test_only_one_whole_object_is_an_event(spark, text):
+    # made-up payloads for the test: each starts like an event but isn't exactly one object
+    frame = spark.createDataFrame([(text,), ('{"amt":1.5}',)], "text string")
+    rows = frame.select(topic.parse_object(frame.text, EVENT_SCHEMA)["amt"].alias("amt"), topic.is_json_object(frame.text).alias("object")).collect()
+    assert [tuple(r) for r in rows] == [(None, False), (1.5, True)]

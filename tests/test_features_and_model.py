@@ -144,3 +144,18 @@ def test_training_inputs_skip_invalid_labels(spark):
                                "amt double, lat double, long double, city_pop int, category string, gender string, "
                                "state string, is_fraud int, classWeight double")
     assert [r["is_fraud"] for r in model_jobs.training_inputs(df).collect()] == [0]
+
+
+def test_weights_are_one_without_fraud_rows(spark, sf001, scratch_dir):
+    legit = spark.read.parquet(f"{sf001}/card_history.parquet").where("is_fraud = 0").limit(50)
+    legit.write.parquet(f"{scratch_dir}/card_history.parquet")
+    assert {r.classWeight for r in history_jobs.class_weights(spark, scratch_dir).collect()} == {1.0}
+
+
+def test_split_follows_the_table_as_it_grows(spark, sf001, scratch_dir):
+    rows = spark.read.parquet(f"{sf001}/card_history.parquet")
+    path = f"{scratch_dir}/card_history.parquet"
+    rows.write.parquet(path)
+    assert model_jobs.random_train_test_split(spark, scratch_dir).count() == rows.count()
+    rows.write.mode("append").parquet(path)
+    assert model_jobs.random_train_test_split(spark, scratch_dir).count() == 2 * rows.count()
