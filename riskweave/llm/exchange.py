@@ -28,12 +28,12 @@ BUCKET_BYTES = 8 * CHUNK_BYTES
 def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """Add ``CHUNK`` to ``docs``; also the number of buckets for their keys.
 
-    Chunks hold about ``chunk_bytes`` of text, and there are at least two for
-    each shuffle partition, so that partitions come out even.
+    Chunks hold about ``chunk_bytes`` of text, and there are at least as many as
+    shuffle partitions.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(2 * partitions, math.ceil(size / chunk_bytes))
+    chunks = max(partitions, math.ceil(size / chunk_bytes))
     buckets = max(partitions, math.ceil(size / BUCKET_BYTES))
     return docs.withColumn(CHUNK, F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")), buckets
 
