@@ -222,14 +222,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ scoring
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the tuned model: probability of fraud and predicted class."""
-    model = saved_model(spark, data_dir)
-    test = split_side(spark, data_dir, "test")
-    out = model.transform(scoring.keep_scorable(test))
+def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows that the tuned model can score, with its probability of fraud and predicted class."""
     from pyspark.ml.functions import vector_to_array
 
-    return out.select("_c0", LABEL_COL, vector_to_array("probability")[1].alias("probability"), "prediction")
+    out = saved_model(spark, data_dir).transform(scoring.keep_scorable(split_side(spark, data_dir, "test")))
+    return out.withColumn("probability", vector_to_array("probability")[1])
+
+
+def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the tuned model: probability of fraud and predicted class."""
+    return scored_test_rows(spark, data_dir).select("_c0", LABEL_COL, "probability", "prediction")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
