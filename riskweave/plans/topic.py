@@ -16,7 +16,7 @@ from ..config import CATEGORICAL_FEATURES, IDENTIFIER_COLUMNS, NUMERIC_FEATURES
 from ..functions.rules import valid_numerics
 from ..operators import features, prepare, profile, scoring, windows
 from ..sources import sinks, topic
-from ..sources.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA
+from ..sources.schemas import ENVELOPE_SCHEMA, EVENT_SCHEMA, feeds
 from . import history as history_jobs
 from .workspace import table_path
 
@@ -167,9 +167,7 @@ def feature_schema_rows(history_schema, event_schema=EVENT_SCHEMA, categorical=N
     rows = []
     for name in numerics + cats:
         h, e = hist.get(name), ev.get(name)
-        ok = h is not None and e is not None and (
-            h == e or (isinstance(h, T.NumericType) and isinstance(e, T.NumericType)))
-        rows.append((name, h.simpleString() if h else None, e.simpleString() if e else None, bool(ok)))
+        rows.append((name, h.simpleString() if h else None, e.simpleString() if e else None, feeds(e, h)))
     return rows
 
 

@@ -56,6 +56,13 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("server_timestamp", T.StringType()),
 ])
 
+
+def feeds(event_type: T.DataType | None, model_type: T.DataType | None) -> bool:
+    """Whether events of one type can feed a model input of another: both exist and are equal or numeric."""
+    numeric = isinstance(event_type, T.NumericType) and isinstance(model_type, T.NumericType)
+    return event_type is not None and (event_type == model_type or numeric)
+
+
 EVENT_FIELDS = tuple(f.name for f in EVENT_SCHEMA.fields)
 
 # Records of a message topic, as a stream source delivers them.
@@ -85,6 +92,13 @@ SCORED_COLUMNS = (
     "model_version", "prediction_timestamp", "processing_timestamp",
 )
 
+# Types of the published columns that scoring adds to an event.
+SCORE_TYPES = {
+    "ml_prediction": T.IntegerType(), "fraud_probability": T.DoubleType(), "fraud_score": T.DoubleType(),
+    "fraud_status": T.StringType(), "recommended_action": T.StringType(), "model_version": T.StringType(),
+    "prediction_timestamp": T.TimestampType(), "processing_timestamp": T.TimestampType(),
+}
+
 # The narrow monitoring view of a scored event.
 MONITOR_COLUMNS = (
     "transaction_id", "merchant", "amt", "fraud_probability", "fraud_status",
