@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import LABEL_COL
 from ..operators import behaviour, drift, evaluate
 from ..sources import landed, topic
-from ..sources.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from ..sources.schemas import EVENT_FIELDS
 from . import history as history_jobs
 from . import landed as landed_jobs
 from . import model as model_jobs
@@ -76,9 +76,8 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
         topic.record_class(decoded=True).alias("reason"))
     lines = landed_jobs.load_lines(spark, data_dir).withColumn("text", landed.clean_line("line"))
-    lines = lines.select("file_name", "file_mtime", "line_no", "text",
-                         topic.parse_once(topic.parse_object(F.col("text"), EVENT_SCHEMA)).alias("event"))
-    lines = lines.select("file_name", "file_mtime", "line_no", "text", "event.*").select(
+    lines = lines.select("file_name", "file_mtime", "line_no", "text", topic.decoded_once(F.col("text")).alias("decoded"))
+    lines = lines.select("file_name", "file_mtime", "line_no", "text", *topic.event_fields("decoded")).select(
         *EVENT_FIELDS, F.lit("file").alias("source"), F.col("file_mtime").alias("arrived_at"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "file_name", "line_no",
         landed.line_class("text", topic.all_fields_null()).alias("reason"))

@@ -86,9 +86,9 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
         "offset": F.col("offset"),
         "key": F.col("key"),
     }
-    parsed = parse_object(F.col("value").cast("string"), EVENT_SCHEMA)
-    return (records.select(parse_once(parsed).alias("event"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
-            .select(*[F.col("event").getField(f).alias(f) for f in EVENT_FIELDS], *keep))
+    text = F.col("value").cast("string")
+    return (records.select(decoded_once(text).alias("decoded"), *[carried.get(c, F.col(c)).alias(c) for c in keep])
+            .select(*event_fields("decoded"), *keep))
 
 
 def parse_object(text: Column, schema: T.DataType) -> Column:
@@ -102,15 +102,36 @@ def parse_object(text: Column, schema: T.DataType) -> Column:
     return F.from_json(wrapped, T.StructType([T.StructField("event", schema)])).getField("event")
 
 
-def parse_once(parsed: Column) -> Column:
-    """The parsed struct, produced by a generator so the text is parsed once per record.
+def decoded_once(text: Column) -> Column:
+    """The parsed event and its text, produced by a generator so the text is parsed once per record.
 
     Filters on decoded fields cannot be pushed below a generator; without
     it, the optimizer inlines the parse into each pushed-down predicate and
     every referenced field costs another parse of the whole text.  The
     one-element array keeps exactly one row per record, null struct included.
     """
-    return F.explode(F.array(parsed))
+    return F.explode(F.array(F.struct(parse_object(text, EVENT_SCHEMA).alias("event"), text.alias("text"))))
+
+
+def event_fields(decoded: str) -> list[Column]:
+    """The 20 event fields of a column made by ``decoded_once``, each null if its value is of the wrong kind.
+
+    The JSON reader gives text for a boolean, an object or an array in a text
+    field, and a number for a quoted "NaN" or "Infinity".  Only for values that
+    look like these does the original text tell whether the value was quoted.
+    """
+    fields = []
+    for field in EVENT_SCHEMA:
+        value = F.col(decoded)["event"][field.name]
+        quoted = F.regexp_like(F.col(decoded)["text"], F.lit(rf'"{field.name}"\s*:\s*"'))
+        if isinstance(field.dataType, T.StringType):
+            unlike_text = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+            value = F.when(unlike_text & ~quoted, None).otherwise(value)
+        elif isinstance(field.dataType, T.DoubleType):
+            not_finite = F.isnan(value) | (F.abs(value) == float("inf"))
+            value = F.when(not_finite & quoted, None).otherwise(value)
+        fields.append(value.alias(field.name))
+    return fields
 
 
 def is_json_object(text: Column) -> Column:

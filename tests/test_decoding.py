@@ -129,3 +129,20 @@ def test_only_one_whole_object_is_an_event(spark, text):
     frame = spark.createDataFrame([(text,), ('{"amt":1.5}',)], "text string")
     rows = frame.select(topic.parse_object(frame.text, EVENT_SCHEMA)["amt"].alias("amt"), topic.is_json_object(frame.text).alias("object")).collect()
     assert [tuple(r) for r in rows] == [(None, False), (1.5, True)]
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    # made-up payloads for the test: each has a text or number field of another kind, or text that only looks so
+    payloads = [
+        '{"category": true, "gender" : {"a": 1}, "state":[1, 2], "job": "x", "amt": 2}',
+        '{"category": "true", "gender": "{", "state" : "[1]", "amt": "NaN", "lat": "Infinity", "long": NaN}',
+        '{"job": "\\"category\\": \\"x\\"", "category": false, "amt": 1.5}',
+    ]
+    names = ("category", "gender", "state", "job", "amt", "lat", "long")
+    want = [(None, None, None, "x", "2.0", None, None),
+            ("true", "{", "[1]", None, None, None, "NaN"),
+            (None, None, None, '"category": "x"', "1.5", None, None)]
+    rows = spark.createDataFrame([(p, i) for i, p in enumerate(payloads)], "line string, line_no int")
+    records = rows.selectExpr("cast(line as binary) as value", "line_no", "current_timestamp() as timestamp")
+    for decoded in (topic.decode_events(records, keep=("line_no",)), landed.decode_lines(rows, keep=("line_no",))):
+        assert [tuple(r) for r in decoded.orderBy("line_no").select(*[decoded[n].cast("string") for n in names]).collect()] == want
