@@ -85,6 +85,9 @@ class ForestSettings:
     # Memory for split statistics per pass; more memory splits more tree
     # nodes per pass over the data, so a deep forest needs fewer passes.
     max_memory_mb: int = 1024
+    # Partitions of the training rows, which the bagging samples depend on;
+    # None takes the session's spark.sql.shuffle.partitions.
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)

@@ -54,9 +54,9 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir), *state
 
 
-def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False,
-                  ratio: float | None = None) -> tuple[DataFrame, float]:
-    """Write history rows with class weight and random split side to ``path``; read them back.
+def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False, ratio: float | None = None,
+                  categorical=CATEGORICAL_FEATURES) -> tuple[DataFrame, float]:
+    """Write row number, label, model inputs, class weight and random split side to ``path``; read them back.
 
     The weight ratio (computed here unless given) is taken over the whole
     table before the split, and training stops with an error when either
@@ -64,8 +64,9 @@ def prepare_frame(hist: DataFrame, path: str, overwrite: bool = False,
     """
     if ratio is None:
         ratio = prepare.class_weight_ratio(hist)
-    prepared = materialize(prepare.with_random_split(prepare.add_class_weights(hist, ratio)), path, overwrite)
-    return prepared, ratio
+    used = [c for c in hist.columns if c in ("_c0", LABEL_COL, *NUMERIC_FEATURES, *categorical)]
+    prepared = prepare.with_random_split(prepare.add_class_weights(hist, ratio)).select(*used, WEIGHT_COL, "split")
+    return materialize(prepared, path, overwrite), ratio
 
 
 def prepared_history(spark: SparkSession, data_dir: str,
@@ -120,7 +121,7 @@ def training_run(spark: SparkSession, data_dir: str, tuning: TuningSettings = Tu
     report = profile_frame(history_jobs.load(spark, data_dir))
     labels = report["rows_per_label"]
     prepared, ratio = prepared_history(spark, data_dir, prepare.ratio_from_counts(labels[0], labels[1]))
-    train = spread(training_inputs(prepared.where(F.col("split") == "train")))
+    train = spread(training_inputs(prepared.where(F.col("split") == "train")), settings.partitions)
     best_model, grid = training.tune(train, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
         log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)
@@ -181,7 +182,7 @@ def fixed_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
         return saved_model(spark, data_dir)
     if "fixed_forest" not in run.extra:
         pipeline, _ = training.risk_pipeline(settings=settings)
-        model = pipeline.fit(spread(training_inputs(split_side(spark, data_dir, "train"))))
+        model = pipeline.fit(spread(training_inputs(split_side(spark, data_dir, "train")), settings.partitions))
         run.extra["fixed_forest"] = training.save_model(model, f"{run.root}/fixed_forest", overwrite=True)
     return scoring.require_model(run.extra["fixed_forest"])
 
@@ -328,8 +329,8 @@ def train_from_history(history: DataFrame, work_dir: str, model_path: str, categ
     """
     labels = profile_frame(history)["rows_per_label"]
     prepared, _ = prepare_frame(history, f"{work_dir.rstrip('/')}/prepared_history",
-                                ratio=prepare.ratio_from_counts(labels[0], labels[1]))
-    train = spread(training_inputs(prepared.where(F.col("split") == "train"), categorical))
+                                ratio=prepare.ratio_from_counts(labels[0], labels[1]), categorical=categorical)
+    train = spread(training_inputs(prepared.where(F.col("split") == "train"), categorical), settings.partitions)
     best_model, grid = training.tune(train, categorical=categorical, settings=settings, tuning=tuning)
     for trees, depth, auc in grid:
         log.info("grid point %d trees, depth %d: validation AUC-ROC %.4f", trees, depth, auc)

@@ -60,13 +60,11 @@ def materialize(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Ensure at least ``min_partitions`` partitions (default: the cluster's parallelism).
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows over ``partitions`` partitions (default: the session's ``spark.sql.shuffle.partitions``).
 
-    Iterative work such as fitting a forest makes many passes over its
-    input, so a small input held in fewer partitions than there are cores
-    would leave cores idle on every pass.  Large inputs already have enough
-    partitions and are returned unchanged (no shuffle).
+    Iterative work such as fitting a forest makes many passes over its input
+    and samples it by partition, so it needs a number that depends neither on
+    the input's size nor on how its files were cut.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -9,11 +9,11 @@ import pytest
 from riskweave.plans.workspace import materialize, spread
 
 
-def test_spread_only_grows_small_inputs(spark):
-    small = spark.range(100).coalesce(1)
-    assert spread(small, 4).rdd.getNumPartitions() == 4
-    big = spark.range(100).repartition(6)
-    assert spread(big, 4) is big
+def test_spread_depends_on_its_parameter_alone(spark):
+    for before in (1, 6):
+        rows = spark.range(100).repartition(before)
+        assert spread(rows, 4).rdd.getNumPartitions() == 4
+        assert spread(rows).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_materialize_refuses_existing_path_unless_asked(spark, scratch_dir):
