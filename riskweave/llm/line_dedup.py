@@ -32,7 +32,12 @@ BLOCK = 1024
 CELLS = 1 << 22
 
 _SHARED, _FIRST, _CLOSE = 0, 1, 2
-_CANDIDATE = "key long, doc_id long, line int, asker int, text string"
+_CANDIDATE = "key long, doc_id long, row_key long, line int, asker int, text string"
+#: Column with a hash of a row's text: ids can be missing, or shared by different texts.
+_ROW_KEY = "_row_key"
+#: What tells a line's place, in the order of the corpus.
+_PLACE = ["doc_id", "row_key", "line"]
+_NO_ID = (1 << 63) - 1
 
 
 @lru_cache(1 << 14)
@@ -102,7 +107,15 @@ def close_lines(table: pa.Table) -> pa.Table:
     """Lines for which an earlier line of the same block is close enough."""
     texts = [np.frombuffer(t.encode("utf-32-le"), np.int32) for t in table["text"].to_pylist()]
     size = np.array([len(t) for t in texts], np.int64)
-    doc, line, block, asks = (np.array(table[c]) for c in ("doc_id", "line", "block", "asks"))
+    block, asks = (np.array(table[c]) for c in ("block", "asks"))
+    # Places as ranks: equal places, equal ranks.
+    order = np.lexsort([np.array(table[c]) for c in reversed(_PLACE)])
+    new = np.zeros(len(texts), bool)
+    for column in _PLACE:
+        values = np.array(table[column])[order]
+        new[1:] |= values[1:] != values[:-1]
+    place = np.empty(len(texts), np.int64)
+    place[order] = np.cumsum(new)
     rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
     rows, columns = rows[np.argsort(size[rows], kind="stable")], columns[np.argsort(block[columns], kind="stable")]
     low = np.searchsorted(block[columns], block[rows], "left")
@@ -114,19 +127,24 @@ def close_lines(table: pa.Table) -> pa.Table:
         n = count[start:end]
         left = np.repeat(rows[start:end], n)
         right = columns[np.repeat(low[start:end] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        earlier = (doc[right] < doc[left]) | ((doc[right] == doc[left]) & (line[right] < line[left]))
+        earlier = place[right] < place[left]
         left, right = left[earlier], right[earlier]
         if len(left):
             found[left[within(texts, left, right)]] = True
-    return table.select(["asker", "doc_id", "line"]).filter(pa.array(found))
+    return table.select(["asker", *_PLACE]).filter(pa.array(found))
 
 
-def long_lines(table: pa.Table) -> Iterator[tuple[int, int, int, str]]:
-    """Row, document, number and text of each line that may go."""
-    for row, (doc, text) in enumerate(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())):
+def long_lines(table: pa.Table) -> Iterator[tuple[int, tuple[int, int, int], str]]:
+    """Row, place and text of each line that may go."""
+    for row, (doc, key, text) in enumerate(zip(*(table[c].to_pylist() for c in ("doc_id", _ROW_KEY, "text")))):
         for number, line in enumerate((text or "").split("\n")):
             if len(line) >= SHORTEST:
-                yield row, doc, number, line
+                yield row, (_NO_ID if doc is None else doc, key, number), line
+
+
+def places(replies: pa.Table, topic: int) -> set[tuple[int, int, int]]:
+    told = replies.filter(pc.equal(replies["topic"], topic))
+    return set(zip(*(told[c].to_pylist() for c in _PLACE)))
 
 
 def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = None) -> DataFrame:
@@ -138,30 +156,29 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
     names two columns to add: lines before and lines removed.
 
     Null texts stay null.  A document that loses all its lines keeps an empty
-    text.  Of repeated rows only one keeps its lines; rows without a ``doc_id``
-    come after all others.
+    text.  Of rows with equal id and text only one keeps its lines.  Rows without
+    a ``doc_id`` come after all others; different texts with the same id, or
+    without one, follow one another in the order of a hash.
     """
     columns = docs.columns
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     chunked, buckets = in_chunks(docs)
+    chunked = chunked.withColumn(_ROW_KEY, F.xxhash64("text"))
     by_chunk = chunked.groupBy(CHUNK)
 
-    lines = chunked.select(CHUNK, order.alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.char_length("text") >= SHORTEST)
-    place = F.struct("doc_id", "line", CHUNK)
+    lines = chunked.select(CHUNK, order.alias("doc_id"), F.col(_ROW_KEY).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.char_length("text") >= SHORTEST)
+    place = F.struct(*_PLACE, CHUNK)
     first = lines.groupBy(F.xxhash64("text"), F.hash("text")).agg(F.min(place).alias("at")).select("at.*")
     nothing = [F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("shared")]
-    first = first.select(F.col(CHUNK).alias("asker"), F.lit(_FIRST).alias("topic"), *nothing, "doc_id", "line")
+    first = first.select(F.col(CHUNK).alias("asker"), F.lit(_FIRST).alias("topic"), *nothing, *_PLACE)
 
-    def owned(table: pa.Table, replies: pa.Table) -> list[tuple[int, int, int, str]]:
+    def owned(table: pa.Table, replies: pa.Table) -> list[tuple[int, tuple[int, int, int], str]]:
         """Lines that stand here first."""
-        told = replies.filter(pc.equal(replies["topic"], _FIRST))
-        left = set(zip(told["doc_id"].to_pylist(), told["line"].to_pylist()))
-        out = []
-        for row, doc, number, line in long_lines(table):
-            at = ((1 << 63) - 1 if doc is None else doc, number)
+        left, out = places(replies, _FIRST), []
+        for row, at, line in long_lines(table):
             if at in left:
                 left.remove(at)
-                out.append((row, *at, line))
+                out.append((row, at, line))
         return out
 
     def ask(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -178,19 +195,19 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
         return pa.table(
             {
                 "key": pa.array(flat[shared].view(np.int64)),
-                "doc_id": pa.array([x[1] for x in picked], pa.int64()),
-                "line": pa.array([x[2] for x in picked], pa.int32()),
+                "doc_id": pa.array([at[0] for _, at, _ in picked], pa.int64()),
+                "row_key": pa.array([at[1] for _, at, _ in picked], pa.int64()),
+                "line": pa.array([at[2] for _, at, _ in picked], pa.int32()),
                 "asker": pa.array(np.full(len(picked), key[0].as_py()), pa.int32()),
-                "text": pa.array([x[3] for x in picked], pa.string()),
+                "text": pa.array([line for *_, line in picked], pa.string()),
             }
         )
 
     schema = StructType([*docs.schema.fields, *(StructField(name, LongType()) for name in counts or ())])
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
-        told = replies.filter(pc.equal(replies["topic"], _CLOSE))
-        close = set(zip(told["doc_id"].to_pylist(), told["line"].to_pylist()))
-        stays = {(row, number) for row, doc, number, _ in owned(table, replies) if (doc, number) not in close}
+        close = places(replies, _CLOSE)
+        stays = {(row, at[2]) for row, at, _ in owned(table, replies) if at not in close}
         texts, before, gone = [], [], []
         for row, text in enumerate(table["text"].to_pylist()):
             old = [] if text is None else text.split("\n")
@@ -212,16 +229,16 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
         return by_chunk.cogroup(replies.groupBy("asker"))
 
     shared = answers(cogrouped(first).applyInArrow(ask, QUESTION))
-    shared = shared.select("asker", "topic", "bucket", "shared", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("int").alias("line"))
+    shared = shared.select("asker", "topic", "bucket", "shared", *(F.lit(None).cast(kind).alias(c) for c, kind in zip(_PLACE, ("long", "long", "int"))))
     met = cogrouped(first.unionByName(shared)).applyInArrow(meet, _CANDIDATE)
     blocks = met.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
-    met = met.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("doc_id", "line"), "blocks").cast("int"))
+    met = met.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64(*_PLACE), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asks = met.select("*", F.lit(True).alias("asks"), F.col("own").alias("row"), every.alias("column"))
     told = met.select("*", F.lit(False).alias("asks"), every.alias("row"), F.col("own").alias("column"))
     # Most blocks are a few lines: a task takes many of them at a time.
     block = F.xxhash64("key", "row", "column")
-    pairs = asks.unionByName(told).select("asker", "doc_id", "line", "text", "asks", block.alias("block"), F.pmod(block, F.lit(4 * buckets)).alias("part"))
-    close = pairs.groupBy("part").applyInArrow(close_lines, "asker int, doc_id long, line int").distinct()
-    close = close.select("asker", F.lit(_CLOSE).alias("topic"), *nothing, "doc_id", "line")
+    pairs = asks.unionByName(told).select("asker", *_PLACE, "text", "asks", block.alias("block"), F.pmod(block, F.lit(4 * buckets)).alias("part"))
+    close = pairs.groupBy("part").applyInArrow(close_lines, "asker int, doc_id long, row_key long, line int").distinct()
+    close = close.select("asker", F.lit(_CLOSE).alias("topic"), *nothing, *_PLACE)
     return cogrouped(first.unionByName(close)).applyInArrow(remove, schema)

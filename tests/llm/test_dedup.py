@@ -91,3 +91,17 @@ def test_lines_close_to_an_earlier_one_go(spark, empty):
         want[i // 2] = "\n".join(stays)
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want
     assert without_repeated_lines(empty).count() == 0
+
+
+def test_unique_lines_stay_where_ids_are_missing_or_shared(spark):
+    texts = [f"{name} is a line of its own in the corpus\n{name * 9} is another one" for name in ("apple", "birch", "cedar", "daisy", "elder", "fern")]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # One chunk holds them all.
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        docs = spark.createDataFrame([(None if i < 4 else 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        assert sorted(r.text for r in without_repeated_lines(docs).collect()) == texts
+        close = spark.createDataFrame([(None, texts[0]), (None, texts[0].replace("corpus", "korpus"))], "doc_id long, text string")
+        assert sorted(len(r.text.split("\n")) for r in without_repeated_lines(close).collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
