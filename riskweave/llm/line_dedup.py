@@ -24,7 +24,7 @@ from riskweave.llm.exchange import CHUNK, QUESTION, Keys, answers, in_chunks
 
 #: Insertions, deletions and changes of a character between lines that count as one.
 EDITS = 2
-#: Shorter lines always stay: with so few characters, two edits can turn any into another.
+#: Shorter lines go as exact repeats only: with so few characters, two edits can turn any into another.
 SHORTEST = 24
 #: Lines on either side of a block of comparisons.
 BLOCK = 1024
@@ -134,11 +134,11 @@ def close_lines(table: pa.Table) -> pa.Table:
     return table.select(["asker", *_PLACE]).filter(pa.array(found))
 
 
-def long_lines(table: pa.Table) -> Iterator[tuple[int, tuple[int, int, int], str]]:
-    """Row, place and text of each line that may go."""
+def lines_of(table: pa.Table) -> Iterator[tuple[int, tuple[int, int, int], str]]:
+    """Row, place and text of each line that is not blank."""
     for row, (doc, key, text) in enumerate(zip(*(table[c].to_pylist() for c in ("doc_id", _ROW_KEY, "text")))):
         for number, line in enumerate((text or "").split("\n")):
-            if len(line) >= SHORTEST:
+            if line.strip():
                 yield row, (_NO_ID if doc is None else doc, key, number), line
 
 
@@ -151,9 +151,10 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
     """``docs`` without the lines that stand earlier in the corpus, give or take ``EDITS`` edits.
 
     Earlier means a smaller ``doc_id``, or further up in the same document.
-    Lines of fewer than ``SHORTEST`` characters stay.  All columns of ``docs``
-    are kept; ``n_chars``, if it is there, follows the new text.  ``counts``
-    names two columns to add: lines before and lines removed.
+    Lines of fewer than ``SHORTEST`` characters go only if they are equal, and
+    blank lines stay.  All columns of ``docs`` are kept; ``n_chars``, if it is
+    there, follows the new text.  ``counts`` names two columns to add: lines
+    before and lines removed.
 
     Null texts stay null.  A document that loses all its lines keeps an empty
     text.  Of rows with equal id and text only one keeps its lines.  Rows without
@@ -166,7 +167,7 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
     chunked = chunked.withColumn(_ROW_KEY, F.xxhash64("text"))
     by_chunk = chunked.groupBy(CHUNK)
 
-    lines = chunked.select(CHUNK, order.alias("doc_id"), F.col(_ROW_KEY).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.char_length("text") >= SHORTEST)
+    lines = chunked.select(CHUNK, order.alias("doc_id"), F.col(_ROW_KEY).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"\S"))
     place = F.struct(*_PLACE, CHUNK)
     first = lines.groupBy(F.xxhash64("text"), F.hash("text")).agg(F.min(place).alias("at")).select("at.*")
     nothing = [F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("shared")]
@@ -175,18 +176,18 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
     def owned(table: pa.Table, replies: pa.Table) -> list[tuple[int, tuple[int, int, int], str]]:
         """Lines that stand here first."""
         left, out = places(replies, _FIRST), []
-        for row, at, line in long_lines(table):
+        for row, at, line in lines_of(table):
             if at in left:
                 left.remove(at)
                 out.append((row, at, line))
         return out
 
     def ask(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = [k for *_, line in owned(table, replies) for k in segment_keys(line)]
+        keys = [k for *_, line in owned(table, replies) if len(line) >= SHORTEST for k in segment_keys(line)]
         return Keys(np.array(keys, np.uint64), buckets).questions(key[0].as_py(), _SHARED)
 
     def meet(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        lines = owned(table, replies)
+        lines = [x for x in owned(table, replies) if len(x[2]) >= SHORTEST]
         keys = [segment_keys(line) for *_, line in lines]
         flat = np.array([k for own in keys for k in own], np.uint64)
         owner = np.repeat(np.arange(len(lines)), [len(own) for own in keys])
@@ -211,7 +212,7 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] | None = Non
         texts, before, gone = [], [], []
         for row, text in enumerate(table["text"].to_pylist()):
             old = [] if text is None else text.split("\n")
-            new = [line for number, line in enumerate(old) if len(line) < SHORTEST or (row, number) in stays]
+            new = [line for number, line in enumerate(old) if not line.strip() or (row, number) in stays]
             texts.append(None if text is None else "\n".join(new))
             before.append(len(old))
             gone.append(len(old) - len(new))

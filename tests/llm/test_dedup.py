@@ -79,15 +79,15 @@ def distance(a, b):
 def test_lines_close_to_an_earlier_one_go(spark, empty):
     # Lines made up for the test, some with typing errors on purpose.
     line = "the quick brown fox jumps over the lazy dog"
-    lines = [line, "x" + line, line[:-2], line[3:], line.replace("o", "0"), "short", "short", line.replace("quick", "qick") + "é", line.upper()]
+    lines = [line, "x" + line, line[:-2], line[3:], line.replace("o", "0"), "short", "short", "shore", " ", " ", line.replace("quick", "qick") + "é", line.upper()]
     docs = spark.createDataFrame([(i // 2, "\n".join(lines[i : i + 2]), 7) for i in range(0, len(lines), 2)] + [(90, None, 1), (91, "", 1)], "doc_id long, text string, line int")
     seen, want = [], {90: None, 91: ""}
     for i in range(0, len(lines), 2):
         stays = []
         for x in lines[i : i + 2]:
-            if len(x) < SHORTEST or all(distance(x, y) > EDITS for y in seen):
+            if not x.strip() or all(x != y and (min(len(x), len(y)) < SHORTEST or distance(x, y) > EDITS) for y in seen):
                 stays.append(x)
-            seen += [x] * (len(x) >= SHORTEST)
+            seen.append(x)
         want[i // 2] = "\n".join(stays)
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == want
     assert without_repeated_lines(empty).count() == 0
