@@ -27,6 +27,16 @@ def test_held_out_texts_get_their_language(spark, sf01, corpus, empty):
     assert label_languages(corpus, fit_languages(empty)).where("not rejected").count() == 0
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark, sf01):
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).where("length(text) > 200")
+    model = fit_languages(docs.where("lang != 'fr'"))
+    share = {r.lang: r.share for r in label_languages(docs, model).groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share.pop("fr") > 0.9 and max(share.values()) < 0.05
+    # A sentence made up for the test, in a script that no document has.
+    other = spark.createDataFrame([("საქართველო არის ქვეყანა კავკასიაში და მისი დედაქალაქი არის თბილისი " * 4,)], "text string")
+    assert label_languages(other, model).first().rejected
+
+
 def test_scores_follow_word_counts(corpus, empty):
     docs = corpus.withColumn("held_out", F.col("doc_id") % 7 == 2)
     tokens = [(r, [*(r.text or "").encode().translate(LOWER).split(), None]) for r in docs.collect()]
