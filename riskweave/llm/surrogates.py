@@ -3,9 +3,10 @@
 Whatever has a format (mail and network addresses, telephone, card and account
 numbers, secrets) is changed by a keyed permutation of all strings of that
 format.  So one entity gets one surrogate everywhere, two entities never share
-one, and none keeps its own.  Names are open-ended: they get a given name of the
-same gender and script and a surname made of syllables, and a pass over all
-distinct names makes sure that no two share a surrogate.
+one, and none keeps its own.  Names are open-ended: given names and surnames
+each get a surrogate of the same script, made of syllables, and a pass over all
+distinct ones makes sure that no two share it.  A name is known by a title before
+it; from there, every mention of it in the same document is replaced.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзкл
 _NAME = r"[^\W\d_a-zß-öø-ÿа-яё][^\W\d_]+(?:-[^\W\d_]+)?"
 _PATTERNS = {
     "email": r"[^\W_][\w.%+-]*@[^\W_][\w-]*(?:\.[\w-]*[^\W_])+",
-    "secret": r"(?:(?<=\bAKIA)[A-Z0-9]{16}\b|(?<=\bghp_)\w{36}\b|(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key)\b)[ \t]*[:=][ \t]*[\"'][^\"'\s]{6,}[\"'])",
+    "secret": r"(?:(?<=\bAKIA)[A-Z0-9]{16}\b|(?<=\bghp_)\w{36}\b|(?i:(?:token|secret|passw(?:or)?d|api[_-]?key)\b)[\"']?[ \t]*[:=][ \t]*[\"'][^\"'\s]{6,}[\"'])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
@@ -159,52 +160,73 @@ def surrogate(kind: str, text: str, cipher: Cipher) -> str:
     return cipher.same_format(text, kind)
 
 
-def name_parts(text: str) -> tuple[str, str, str]:
-    """Title with its blank, name, and the list its surrogate comes from."""
+def name_parts(text: str) -> tuple[str, list[tuple[str, str]]]:
+    """Title with its blank, and each part of the name with its script and kind: a gender's given name, or a surname."""
     title, name = re.match(r"(\S+ )(.*)", text, re.S).groups()
-    script = "cyrillic" if re.search("[а-яё]", name.lower()) else "latin"
-    return title, name, f"{script} {TITLES[title.strip(' .')]}"
+    *given, surname = name.split(" ")
+    kinds = [*((part, TITLES[title.strip(" .")]) for part in given), (surname, "surname")]
+    return title, [(part, f"{'cyrillic' if re.search('[а-яё]', part.lower()) else 'latin'} {kind}") for part, kind in kinds]
 
 
 def new_name(name: str, group: str, attempt: int, cipher: Cipher) -> str:
-    """As many parts as the name has: a surname, with a given name before it if there are two."""
-    script, gender = group.split()
+    """A surname of four syllables, or a given name of the same gender joined to one of three."""
+    script, kind = group.split()
     value = cipher.draw("name", name, group, attempt)
-    value, given = divmod(value, len(GIVEN[script, gender]))
     consonants, vowels = SYLLABLES[script]
-    surname = ""
-    for _ in range(4):
+    syllables = ""
+    for _ in range(4 if kind == "surname" else 3):
         value, c = divmod(value, len(consonants))
         value, v = divmod(value, len(vowels))
-        surname += consonants[c] + vowels[v]
-    return f"{GIVEN[script, gender][given]} {surname.title()}" if " " in name else surname.title()
+        syllables += consonants[c] + vowels[v]
+    if kind == "surname":
+        return syllables.title()
+    return f"{GIVEN[script, kind][value % len(GIVEN[script, kind])]}-{syllables.title()}"
 
 
-def rewrite(text: str, new: Callable[[re.Match], str]) -> tuple[str, int]:
-    """Put ``new`` in place of each entity; only lines that can hold one are searched."""
+def names_in(text: str | None) -> list[list[tuple[str, str]]]:
+    """The parts of each name that follows a title."""
+    found = []
+
+    def note(match: re.Match) -> str:
+        if match.lastgroup == "name":
+            found.append(name_parts(match[0])[1])
+        return ""
+
+    if text and any(title in text for title in TITLES):
+        rewrite(text, note)
+    return found
+
+
+def one_kind_each(names: list[list[tuple[str, str]]]) -> dict[str, str]:
+    """What a part is where it stands alone: full names tell it better than a title with one word."""
+    alone = dict(parts[0] for parts in names if len(parts) == 1)
+    full = [parts for parts in names if len(parts) > 1]
+    return alone | dict(parts[0] for parts in full) | dict(parts[-1] for parts in full)
+
+
+def rewrite(text: str, new: Callable[[re.Match], str], mention: re.Pattern | None = None) -> tuple[str, int]:
+    """Put ``new`` in place of each entity, and of each ``mention`` between them; only lines that can hold one are searched."""
     titles, total = [title for title in TITLES if title in text], 0
     if not titles and not _SIGN.search(text):
         return text, 0
     lines = text.split("\n")
     for i, line in enumerate(lines):
-        if _SIGN.search(line) or any(title in line for title in titles):
-            lines[i], count = ENTITY.subn(new, line)
-            total += count
+        entities = list(ENTITY.finditer(line)) if _SIGN.search(line) or any(title in line for title in titles) else []
+        out, done = [], 0
+        for start, end, match in [*((m.start(), m.end(), m) for m in entities), (len(line), len(line), None)]:
+            between, count = mention.subn(new, line[done:start]) if mention else (line[done:start], 0)
+            out += [between, new(match) if match else ""]
+            total, done = total + count + (match is not None), end
+        lines[i] = "".join(out)
     return "\n".join(lines), total
 
 
 def find_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in shards(batches):
         found = set()
-
-        def note(match: re.Match) -> str:
-            if match.lastgroup == "name":
-                found.add(name_parts(match[0])[1:])
-            return ""
-
         for text in table["text"].to_pylist():
-            if text and any(title in text for title in TITLES):
-                rewrite(text, note)
+            names = names_in(text)
+            found.update(part for parts in names for part in parts)
         yield pa.RecordBatch.from_pydict({"name": pa.array([n for n, _ in found], pa.string()), "grp": pa.array([g for _, g in found], pa.string())})
 
 
@@ -232,15 +254,28 @@ def second_names(docs: DataFrame, cipher: Cipher, most: int) -> dict[tuple[str,
 
 
 def replace(batches: Iterator[pa.RecordBatch], cipher: Cipher, attempts: dict, count: str) -> Iterator[pa.RecordBatch]:
-    def new(match: re.Match) -> str:
-        kind, text = match.lastgroup, match[0]
-        if kind != "name":
-            return surrogate(kind, text, cipher)
-        title, name, group = name_parts(text)
-        return title + new_name(name, group, attempts.get((name, group), 0), cipher)
+    def renamed(parts: list[tuple[str, str]]) -> str:
+        return " ".join(new_name(*part, attempts.get(part, 0), cipher) for part in parts)
+
+    def replaced(text: str | None) -> tuple[str | None, int]:
+        if text is None:
+            return None, 0
+        kinds = one_kind_each(names_in(text))
+
+        def new(match: re.Match) -> str:
+            kind, found = match.lastgroup, match[0]
+            if kind == "mention":
+                return renamed([(part, kinds[part]) for part in found.split(" ")])
+            if kind != "name":
+                return surrogate(kind, found, cipher)
+            title, parts = name_parts(found)
+            return title + renamed(parts if len(parts) > 1 else [(parts[0][0], kinds[parts[0][0]])])
+
+        any_part = "|".join(map(re.escape, sorted(kinds, key=len, reverse=True)))
+        return rewrite(text, new, re.compile(rf"\b(?P<mention>(?:{any_part})(?: (?:{any_part}))*)\b") if kinds else None)
 
     for table in shards(batches):
-        done = [(None, 0) if text is None else rewrite(text, new) for text in table["text"].to_pylist()]
+        done = [replaced(text) for text in table["text"].to_pylist()]
         table = table.set_column(table.schema.get_field_index("text"), "text", pa.array([t for t, _ in done], pa.string()))
         yield from send(table.append_column(count, pa.array([n for _, n in done], pa.int64())))
 
@@ -249,7 +284,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, count: str = "n_replaced"
     """``docs`` with surrogates in ``text`` and the number of entities replaced.
 
     The same ``key`` gives the same surrogates in every run; keep it secret, as
-    it leads back to the originals.  All columns stay; one named ``count`` is
+    it leads back to the originals.  A word that is a name in one place of a document
+    is taken for that name wherever the document has it.  All columns stay; one named ``count`` is
     replaced.  Null texts stay null with a count of 0.
     """
     docs, cipher = docs.drop(count), Cipher(key)

@@ -75,6 +75,18 @@ def test_surrogates_keep_form_and_identity(spark):
     assert out[0].text.count(name) == 2
 
 
+def test_later_mentions_follow_the_name(spark):
+    # A person and secrets made up for the test.
+    text = "Smith called.\nMr John Smith came. John Smith sat down, Smith's dog too. Mr Smith left John.\n"
+    text += """access_token = "abcdef123" client_secret: 'ghijkl456' {"token": "mnopqr789"}"""
+    out = replace_personal_data(spark.createDataFrame([(1, text), (2, "Smith and John")], "doc_id long, text string"), b"k").orderBy("doc_id").collect()
+    given, surname = out[0].text.split("Mr ")[1].split(" ")[:2]
+    want = text.split("\n")[:2]
+    assert out[0].text.split("\n")[:2] == [line.replace("John", given).replace("Smith", surname) for line in want]
+    assert out[0].n_replaced == 9 and out[1].n_replaced == 0
+    assert not any(x in out[0].text for x in ("John", "Smith", "abcdef123", "ghijkl456", "mnopqr789"))
+
+
 def test_shortages_go_to_siblings_first(spark, empty):
     rows = [(i, "w " * 10, d, s) for i, (d, s) in enumerate([("a", "x")] * 10 + [("a", "y")] * 90 + [("b", "z")] * 300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, source string")
