@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import benchmark_matches
+from riskweave.llm.embedding_dedup import embedding_groups
 from riskweave.llm.language_id import fit_languages, label_languages
 from riskweave.llm.language_model import score_texts
 from riskweave.llm.line_dedup import without_repeated_lines
@@ -82,3 +83,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that an earlier one has, up to two edits."""
     return without_repeated_lines(documents(spark, data_dir), counts=("n_lines", "n_removed"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that each embedding belongs to, and whether it stays for the group."""
+    return embedding_groups(spark.read.parquet(table_path(data_dir, "embeddings")))
