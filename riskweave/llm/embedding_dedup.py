@@ -28,12 +28,12 @@ from riskweave.llm.storage import checkpointed
 SHARD_BYTES, SHARDS = 1 << 24, 4
 #: Vectors that search a shard in one task.
 QUERIES = 1 << 14
-#: First beam, and how much wider each next one is; at this share of the shard the whole shard is compared.
-WIDTH, WIDER, WHOLE = 16, 4, 1 / 16
+#: Narrowest beam, and how much wider a search goes on; from this share of the shard on it is cheaper to compare all of it.
+WIDTH, WIDER, WHOLE = 8, 4, 1 / 256
 #: A beam is too narrow if one in so many of its places holds a linked vector; members of crowded groups can hide behind each other.
 CROWDED = 4
 #: Made-up vectors in an audit, and the share of them that a beam has to find.
-AUDITED, RECALL = 512, 0.98
+AUDITED, RECALL = 512, 0.97
 #: float32 cosines may be off by less than this; what comes this close is computed again in double precision.
 ROUNDING = 1e-5
 #: Cosines that a task holds at once.
@@ -63,11 +63,11 @@ def beam_width(vectors: np.ndarray, graph: list[np.ndarray], limit: float) -> in
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.float32(1e-6))
     queries = limit * member + math.sqrt(1 - limit**2) * aside
     width = WIDTH
-    while width < WHOLE * len(vectors):
+    while width < len(vectors):
         near, _ = small_world.search(vectors, graph, queries.astype(np.float32), width)
         if (near == wanted[:, None]).any(axis=1).mean() >= RECALL:
             break
-        width *= 2
+        width += width // 2
     return width
 
 
@@ -109,7 +109,7 @@ def joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def linked(vectors: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, width: int, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of queries and members whose cosine is at least ``limit``."""
     short, asked, left = vectors.astype(np.float32), queries.astype(np.float32), np.arange(len(queries))
-    while len(left) and width < WHOLE * len(vectors):
+    while len(left):
         wider = []
         for start in range(0, len(left), max(1, COSINES // width)):
             some = left[start : start + max(1, COSINES // width)]
@@ -121,6 +121,8 @@ def linked(vectors: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, wi
             sure = np.einsum("ij,ij->i", queries[query], vectors[member]) >= limit
             yield query[sure], member[sure]
         left, width = np.concatenate(wider), width * WIDER
+        if width >= WHOLE * len(vectors):
+            break
     for start in range(0, len(left), max(1, COSINES // len(vectors))):
         some = left[start : start + max(1, COSINES // len(vectors))]
         row, member = np.nonzero(queries[some] @ vectors.T >= limit)

@@ -11,7 +11,7 @@ import numpy as np
 #: Neighbours of a node, and how much smaller each layer is than the one below.
 LINKS, THINNER = 24, 16
 #: Beam while building, nodes inserted at a time, and open nodes that a search follows in one step.
-BUILDING, BATCH, STRIDE = 48, 1024, 2
+BUILDING, BATCH, STRIDE = 24, 1024, 2
 #: Bytes that remember which nodes a batch of searches has seen.
 SEEN = 1 << 23
 
@@ -87,7 +87,8 @@ def insert(vectors: np.ndarray, links: np.ndarray, start: int, end: int, near: n
     batch = vectors[start:end]
     own = batch @ batch.T
     np.fill_diagonal(own, -np.inf)
-    inside = np.broadcast_to(np.arange(start, end), own.shape)
+    inside = np.argpartition(-own, min(BUILDING, len(own)) - 1, axis=1)[:, :BUILDING]
+    own, inside = np.take_along_axis(own, inside, axis=1), inside + start
     near, like = in_order(*(np.concatenate(x, axis=1) for x in zip((near, like), in_order(inside, own, BUILDING))), BUILDING)
     near = np.where(np.isfinite(like), near, -1)
     chosen = spread_out(vectors, near, like, LINKS // 2)
