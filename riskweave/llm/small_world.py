@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Neighbours of a node, and how much smaller each layer is than the one below.
-LINKS, THINNER = 24, 16
+LINKS, THINNER = 32, 16
 #: Beam while building, nodes inserted at a time, and open nodes that a search follows in one step.
 BUILDING, BATCH, STRIDE = 24, 1024, 2
 #: Bytes that remember which nodes a batch of searches has seen.
