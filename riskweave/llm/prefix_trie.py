@@ -148,10 +148,10 @@ def paths_of(conversations: DataFrame) -> DataFrame:
 
 def burst(paths: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """All paths in containers that are small enough, and the containers that burst on the way."""
-    common = F.udf(shared_turns, "long")
+    common = F.udf(lambda first, last: shared_turns(first, last), "long")
     no_heads, n_turns = F.array().cast("array<binary>"), F.size("chars") - 1
     active = paths.select(
-        "*", F.lit(0).cast("long").alias("depth"), F.lit(b"").alias("container"), F.lit(None).cast("long").alias("parent_conv_id"), no_heads.alias("heads")
+        "*", F.lit(0).cast("long").alias("depth"), F.substring("path", 1, 0).alias("container"), F.lit(None).cast("long").alias("parent_conv_id"), no_heads.alias("heads")
     )
     settled, heads = [], []
     while True:
