@@ -92,14 +92,19 @@ def decode_events(records: DataFrame, keep=("kafka_timestamp",)) -> DataFrame:
 
 
 def parse_object(text: Column, schema: T.DataType) -> Column:
-    """The text parsed as exactly one JSON object, else null.
+    """The text parsed as exactly one JSON object, else null or an object of nulls.
 
-    The JSON reader stops after the first value of a text.  As a field of an
-    object around it, the text has to be one whole value: anything after it,
-    such as a second object, is an error.
+    The JSON reader stops after the first value of a text.  Where the first
+    closing brace is the last character, nothing can follow that value.  Other
+    texts have to prove it as an element of an array, before an element that
+    names the text's hash: whatever a text adds after its object, or closes or
+    leaves open, the array no longer consists of these two.
     """
-    wrapped = F.concat(F.lit('{"event":'), text, F.lit("}"))
-    return F.from_json(wrapped, T.StructType([T.StructField("event", schema)])).getField("event")
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"transaction_id":'), mark, F.lit("}]")), T.ArrayType(schema))
+    alone = (F.size(pair) == 2) & (pair[1]["transaction_id"] == mark)
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    return F.when(ends_at_first_brace, F.from_json(text, schema)).when(alone, pair[0])
 
 
 def decoded_once(text: Column) -> Column:

@@ -123,12 +123,19 @@ def test_clean_line_rules(spark):
     assert got == ["{}", "{}", "", "", "  ", "\ufeff{}"]
 
 
-@pytest.mark.parametrize("text", ['{"amt":1.5} trailing', '{"amt":1.5}{"amt":2}', '{"amt":1.5}] x', '[{"amt":1.5}]', '{"amt":1.5', "1.5", "null"])
-def test_only_one_whole_object_is_an_event(spark, text):
-    # made-up payloads for the test: each starts like an event but isn't exactly one object
-    frame = spark.createDataFrame([(text,), ('{"amt":1.5}',)], "text string")
-    rows = frame.select(topic.parse_object(frame.text, EVENT_SCHEMA)["amt"].alias("amt"), topic.is_json_object(frame.text).alias("object")).collect()
-    assert [tuple(r) for r in rows] == [(None, False), (1.5, True)]
+# made-up payloads for the test: each starts like an event but isn't exactly one object
+NOT_ONE_OBJECT = [
+    '{"amt":1.5} trailing', '{"amt":1.5}{"amt":2}', '{"amt":1.5},{"amt":2}', '{"amt":1.5}} x', '{"amt":1.5}}', '{"amt":1.5}] x', '{"amt":1.5}]',
+    '{"amt":1.5},', '{"amt":1.5},"b":{"amt":2}', '{"amt":1.5}],"end":[]} x', '{"amt":1.5}],[{"amt":2}', '{"amt":1.5}],"x":[', '{"amt":1.5},{"transaction_id":1}] x',
+    '[{"amt":1.5}]', '[{"amt":1.5}', '{"amt":1.5', '{"amt":1.5,"x":[{}', '{"amt":1.5,"x":{"amt":2}', '{"amt":1.5,"x":"', "1.5", '"}', "}", "null", "x{}",
+]
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    whole = ['{"amt":1.5}', ' {"amt":1.5} ', '{"amt":1.5}\n', '{"amt":1.5,"x":{"amt":2}}', '{"job":"}","amt":1.5}', '{"x":[{}],"amt":1.5}']
+    frame = spark.createDataFrame([(text,) for text in NOT_ONE_OBJECT + whole], "text string")
+    rows = frame.select("text", topic.parse_object(frame.text, EVENT_SCHEMA)["amt"].alias("amt"), topic.is_json_object(frame.text).alias("object")).collect()
+    assert {r.text: (r.amt, r.object) for r in rows} == dict.fromkeys(NOT_ONE_OBJECT, (None, False)) | dict.fromkeys(whole, (1.5, True))
 
 
 def test_values_of_the_wrong_kind_are_null(spark):
