@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from riskweave.llm.words import LOWER, Words, send, shards, texts
+from riskweave.llm.words import LOWER, Words, send, shards, text_test, texts
 
 #: A-Z becomes a-z; what is neither an ASCII letter or digit nor beyond ASCII parts words.
 PARTS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
@@ -28,7 +27,6 @@ BLOCK_BYTES = 16 << 20
 ONE_IN = 20
 
 _MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())])
-_FOUND = "_benchmark_matches"
 _FOUND_DDL = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>"
 
 
@@ -88,53 +86,40 @@ def find(words: Words, suffixes: Suffixes) -> list[np.ndarray]:
     return list(np.concatenate(found, axis=1))
 
 
-def add_matches(batches: Iterator[pa.RecordBatch], suffixes: Suffixes) -> Iterator[pa.RecordBatch]:
-    for table in shards(batches):
-        words = Words(texts(table["text"]), PARTS)
+def matches_in(table: pa.Table, blocks: list[Suffixes]) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
+    """Number of words, number of words hit, and longest matches of each text."""
+    words = Words(texts(table["text"]), PARTS)
+    first = words.ends - words.counts
+    matches: list[list[dict]] = [[] for _ in range(table.num_rows)]
+    # Where matches begin and end, so that running sums tell which words are inside one.
+    edges = np.zeros(len(words) + 1, np.int64)
+    for suffixes in blocks:
         text, item, item_word, word, length = find(words, suffixes)
-        order = np.argsort(text, kind="stable")
-        first = (words.ends - words.counts)[text]
-        matches = [
-            {"item_id": suffixes.ids[i], "item_word": a, "doc_word": b, "n_words": n}
-            for i, a, b, n in zip(*(x[order].tolist() for x in (item, item_word, word - first, length)))
-        ]
-        ends = np.cumsum(np.bincount(text, minlength=table.num_rows)).tolist()
-        column = [(old or []) + matches[a:b] for old, a, b in zip(table[_FOUND].to_pylist(), [0, *ends], ends)]
-        yield from send(table.set_column(table.schema.get_field_index(_FOUND), _FOUND, pa.array(column, pa.list_(_MATCH))))
-
-
-def count_words(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Add the number of words and of words inside a match."""
+        np.add.at(edges, word, 1)
+        np.add.at(edges, word + length, -1)
+        for t, i, a, b, n in zip(*(x.tolist() for x in (text, item, item_word, word - first[text], length))):
+            matches[t].append({"item_id": suffixes.ids[i], "item_word": a, "doc_word": b, "n_words": n})
+    hits = np.append(0, np.cumsum(np.cumsum(edges)[:-1] > 0))
+    return words.counts, hits[words.ends] - hits[first], matches
+
+
+def contaminated(words: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    return (hits > 0) & (ONE_IN * hits >= words)
+
+
+def with_matches(batches: Iterator[pa.RecordBatch], blocks: list[Suffixes]) -> Iterator[pa.RecordBatch]:
     for table in shards(batches):
-        counts, hits = Words(texts(table["text"]), PARTS).counts, []
-        for matches in table[_FOUND].to_pylist():
-            hit, end = 0, 0
-            for start, stop in sorted((m["doc_word"], m["doc_word"] + m["n_words"]) for m in matches):
-                hit += max(0, stop - max(start, end))
-                end = max(end, stop)
-            hits.append(hit)
-        yield from send(table.append_column(names[0], pa.array(counts, pa.int64())).append_column(names[1], pa.array(hits, pa.int64())))
-
-
-def _matched(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """``docs`` with its matches, its number of words and its number of words hit."""
+        words, hits, matches = matches_in(table, blocks)
+        columns = [table["doc_id"], pa.array(words, pa.int64()), pa.array(hits, pa.int64()), pa.array(matches, pa.list_(_MATCH)), pa.array(contaminated(words, hits))]
+        yield from send(pa.table(columns, ["doc_id", "n_words", "n_hit", "matches", "contaminated"]))
+
+
+def suffix_blocks(benchmark: DataFrame, width: int) -> list[Suffixes]:
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(1.2 * size / BLOCK_BYTES))
-    out = docs.withColumn(_FOUND, F.lit(None).cast(_FOUND_DDL))
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        suffixes = Suffixes(rows, width)
-        if suffixes.by_width:
-            out = out.mapInArrow(partial(add_matches, suffixes=suffixes), out.schema)
-    out = out.withColumn(_FOUND, F.coalesce(_FOUND, F.array().cast(_FOUND_DDL)))
-    names = ["_benchmark_words", "_benchmark_hits"]
-    schema = StructType([*out.schema.fields, *(StructField(name, LongType()) for name in names)])
-    return out.mapInArrow(partial(count_words, names=names), schema)
-
-
-def _contaminated() -> F.Column:
-    return (F.col("_benchmark_hits") > 0) & (ONE_IN * F.col("_benchmark_hits") >= F.col("_benchmark_words"))
+    dealt = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect() for block in range(blocks))
+    return [suffixes for rows in dealt if (suffixes := Suffixes(rows, width)).by_width]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
@@ -151,16 +136,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13) ->
     Null and empty texts have no words and no matches; items without words or
     without an id match nothing; an id with several texts counts as one item.
     """
-    return _matched(docs.select("doc_id", "text"), benchmark, width).select(
-        "doc_id",
-        F.col("_benchmark_words").alias("n_words"),
-        F.col("_benchmark_hits").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.transform(_FOUND, lambda m: m["item_id"]))).alias("items"),
-        F.col(_FOUND).alias("matches"),
-        _contaminated().alias("contaminated"),
-    )
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {ids}, n_words long, n_hit long, matches {_FOUND_DDL}, contaminated boolean"
+    found = docs.select("doc_id", "text").mapInArrow(partial(with_matches, blocks=suffix_blocks(benchmark, width)), schema)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    return found.select("doc_id", "n_words", "n_hit", items.alias("items"), "matches", "contaminated")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """The rows of ``docs`` that the benchmark doesn't contaminate, with all their columns."""
-    return _matched(docs, benchmark, width).where(~_contaminated()).select(*docs.columns)
+    blocks = suffix_blocks(benchmark, width)
+    return docs.where(text_test(lambda table: ~contaminated(*matches_in(table, blocks)[:2]))("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from riskweave.llm.words import LOWER, send, shards, texts
+from riskweave.llm.words import LOWER, send, shards, text_test, texts
 
 UNDETERMINED = "und"
 GRAMS = (1, 2, 3)
@@ -130,20 +130,23 @@ class LanguageModel:
         low = np.minimum(place.astype(int), len(LENGTHS) - 2)
         return self.limits[best, low] * (low + 1 - place) + self.limits[best, low + 1] * (place - low)
 
+    def judge(self, rows: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and score of each text, and whether it is rejected."""
+        lang, score, least = [UNDETERMINED] * len(rows), np.zeros(len(rows)), np.zeros(len(rows))
+        if self.langs and rows:
+            near = vectors(rows, self.idf) @ self.centres.T
+            best = np.argmax(near, axis=1)
+            named = [has_letter(row) for row in rows]
+            lang = [self.langs[k] if n else UNDETERMINED for k, n in zip(best.tolist(), named)]
+            score = np.where(named, np.clip(near.max(axis=1), 0, 1), 0.0)
+            least = self.least(rows, best)
+        return lang, score, (score < least) | np.array([x == UNDETERMINED for x in lang], bool)
+
     def label(self, batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
         for table in shards(batches):
-            rows = texts(table["text"])
-            lang, score, least = [UNDETERMINED] * len(rows), np.zeros(len(rows)), np.zeros(len(rows))
-            if self.langs and rows:
-                near = vectors(rows, self.idf) @ self.centres.T
-                best = np.argmax(near, axis=1)
-                named = [has_letter(row) for row in rows]
-                lang = [self.langs[k] if n else UNDETERMINED for k, n in zip(best.tolist(), named)]
-                score = np.where(named, np.clip(near.max(axis=1), 0, 1), 0.0)
-                least = self.least(rows, best)
-            rejected = (score < least) | np.array([x == UNDETERMINED for x in lang], bool)
-            for name, values in zip(names, (pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_()))):
-                table = table.append_column(name, values)
+            judged = self.judge(texts(table["text"]))
+            for name, values, kind in zip(names, judged, (pa.string(), pa.float64(), pa.bool_())):
+                table = table.append_column(name, pa.array(values, kind))
             yield from send(table)
 
 
@@ -189,3 +192,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str
     kinds = (StringType(), DoubleType(), BooleanType())
     schema = StructType([*docs.schema.fields, *(StructField(n, k) for n, k in zip(names, kinds))])
     return docs.mapInArrow(partial(model.label, names=list(names)), schema)
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text ``label_languages`` would not reject, with all their columns."""
+    return docs.where(text_test(lambda table: ~model.judge(texts(table["text"]))[2])("text"))

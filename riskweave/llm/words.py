@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import functions as F
 
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -121,3 +122,18 @@ def shards(batches: Iterator[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[
 def send(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """A table as the record batches that ``mapInArrow`` takes."""
     return iter(table.combine_chunks().to_batches())
+
+
+def text_test(test: Callable[[pa.Table], np.ndarray]) -> Callable:
+    """A function of a text column that tells which texts pass ``test``.
+
+    ``test`` gets tables with the column ``text``.  Only texts go to Python and
+    only answers come back, so it is the lighter way to drop whole rows.
+    """
+
+    def answers(column: pa.Array) -> pa.Array:
+        parts = [test(table) for table in shards(iter([pa.RecordBatch.from_arrays([column], ["text"])]))]
+        return pa.array(np.concatenate(parts) if parts else [], pa.bool_())
+
+    answers.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return F.arrow_udf(answers, "boolean")
