@@ -9,26 +9,25 @@ later costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import without_benchmark
-from riskweave.llm.language_id import fit_languages, label_languages
+from riskweave.llm.language_id import fit_languages, in_known_languages
 from riskweave.llm.line_dedup import without_repeated_lines
 from riskweave.llm.mixing import mix_sources
 from riskweave.llm.near_dedup import without_near_duplicates
 from riskweave.llm.queries import MIX_WEIGHTS, mix_levels
 from riskweave.plans.workspace import materialize, run_folder, table_path
 
-_LABELS = ("_lang_pred", "_lang_score", "_lang_rejected")
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages learned from the labels."""
-    return label_languages(docs, fit_languages(docs), _LABELS).where(f"not {_LABELS[2]}").select(*docs.columns)
+    return in_known_languages(docs, fit_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has."""
-    return without_repeated_lines(docs)
+    """Take out lines that an earlier document has, and documents of which nothing is left."""
+    return without_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
