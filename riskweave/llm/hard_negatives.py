@@ -165,7 +165,9 @@ def hard_negatives(
     row_parts, anchor_parts = max(1, math.ceil(n_rows / ROWS)), max(1, math.ceil(n_anchors / ANCHORS))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     own = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    dealt = rows.select("*", own(row_parts).alias("row_part"), every(anchor_parts).alias("anchor_part")).groupBy(*PART)
+    # Renamed to themselves, these columns are not the anchors' own ones, of which a count would drop what it doesn't need.
+    again = [F.col(c).alias(c) for c in rows.columns]
+    dealt = rows.select(*again, own(row_parts).alias("row_part"), every(anchor_parts).alias("anchor_part")).groupBy(*PART)
 
     def meet(asking: DataFrame, find: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         asking = asking.select("*", own(anchor_parts).alias("anchor_part"), every(row_parts).alias("row_part"))

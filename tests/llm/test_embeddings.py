@@ -107,6 +107,7 @@ def test_hard_negatives_equal_brute_force(spark, rows):
     got = hard_negatives(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 5 == 0)
     want = brute_negatives(rows, lambda i: i % 5 == 0)
     assert want and sorted(map(tuple, got.collect())) == want
+    assert got.count() == len(want)
 
 
 def test_hard_negatives_over_several_parts(spark, rows, monkeypatch):
