@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import LABEL_COL
-from ..operators import behaviour, drift, evaluate
+from ..config import LABEL_COL, NUMERIC_FEATURES
+from ..functions.eventtime import parse_utc_time
+from ..operators import behaviour, drift, evaluate, groups, spread
 from ..sources import landed, topic
 from ..sources.schemas import EVENT_FIELDS
 from . import history as history_jobs
@@ -40,6 +41,34 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report(history_jobs.load(spark, data_dir), events.where(topic.record_class(decoded=True).isNull()))
 
 
+def daily_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day (UTC) and numeric model inputs of each payment of the history and the topic."""
+    def on_day(rows: DataFrame, seconds) -> DataFrame:
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / behaviour.DAY).cast("int"))
+        return rows.select(day.alias("day"), *NUMERIC_FEATURES).where("day is not null")
+
+    live = topic_jobs.decoded(spark, data_dir)
+    return on_day(history_jobs.load(spark, data_dir), F.col("unix_time")).unionByName(
+        on_day(live, F.unix_seconds(parse_utc_time("trans_date_trans_time"))))
+
+
+def model_input_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the numeric model inputs per month, told from small daily summaries.
+
+    The summaries are written to a folder of their own, so other periods can be
+    compared later without reading the payments again.
+    """
+    summaries = materialize(spread.daily_summaries(daily_inputs(spark, data_dir)), run_folder(spark, data_dir, "daily_inputs"))
+    return spread.monthly_spread(summaries)
+
+
+def error_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good payments stopped and fraud missed on the test side, by gender, state and decade of birth."""
+    customers = history_jobs.load(spark, data_dir).select("_c0", "gender", "state", "dob").dropDuplicates(["_c0"])
+    scored = model_jobs.batch_score(spark, data_dir).join(customers, "_c0", "left")
+    return groups.error_rates(scored, {"gender": groups.plain("gender"), "state": groups.plain("state"), "birth_decade": groups.birth_decade()})
+
+
 def choose_decision_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cut-off from 0 to 100 would have stopped on the test side, and the best by F1.
 
