@@ -6,9 +6,11 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from riskweave.llm import chat, fingerprints
+from riskweave.llm import chat, fingerprints, language_model
 from riskweave.llm.decontamination import benchmark_matches, without_benchmark
 from riskweave.llm.language_id import fit_languages, label_languages
 from riskweave.llm.language_model import score_texts
@@ -49,6 +51,48 @@ def test_scores_follow_word_counts(corpus, empty):
     assert score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def plain_scores(texts: list[tuple[int, str | None, bool]], spread: int) -> dict[int, float]:
+    """The suffix tree in plain Python: all counts in dictionaries, one token at a time."""
+    least, split = language_model.LEAST, [(i, (t or "").encode().translate(LOWER).split(), held) for i, t, held in texts]
+    words = Counter(w for _, ws, held in split if not held for w in ws)
+    ends = sum(not held for *_, held in split)
+    total, once, rare = words.total() + ends, sum(n == 1 for n in words.values()), sum(n for n in words.values() if n < least)
+    new = (once + 1) / (total + once + 2)
+    single = lambda n: n * (1 - new) / total if n else new
+    rare_chance = new + rare * (1 - new) / total
+    lines = [(i, ["start", *(w if words[w] >= least else "rare" for w in ws), "end"], [None, *(single(words[w]) for w in ws), single(ends)], held) for i, ws, held in split]
+    seen = Counter(tuple(s[max(0, k - d) : k + 1]) for _, s, _, held in lines if not held for k in range(len(s)) for d in range(language_model.DEPTH + 1) if d <= k)
+    weight = lambda context: 2 * math.sqrt(seen[context])
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return rare_chance if word == "rare" else single(ends if word == "end" else words[word])
+        usual = chance(context[1:], word)
+        return (seen[context, word] + weight(context) * usual) / (seen[context] + weight(context)) if context in kept else usual
+
+    seen.update({(s[:-1], s[-1]): n for s, n in list(seen.items()) if len(s) > 1})
+    kept: set[tuple] = set()
+    for depth in range(1, language_model.DEPTH + 1):
+        gains: Counter = Counter()
+        for key, n in seen.items():
+            if len(key) == 2 and isinstance(key[0], tuple) and len(key[0]) == depth and seen[key[0]] >= least:
+                context, bits = key[0], float(np.float16(-math.log2(chance(key[0][1:], key[1]))))
+                gains[context] += n * (math.log2((n - 1 + weight(context) * 2**-bits) / (seen[context] - 1 + weight(context))) + bits)
+        kept |= {c for c, gain in gains.items() if gain >= language_model.LEAST_GAIN or seen[c] > spread}
+    return {
+        i: sum(math.log10(chance(tuple(s[max(0, k - language_model.DEPTH) : k]), s[k]) * (own[k] / rare_chance if s[k] == "rare" else 1)) for k in range(1, len(s)))
+        for i, s, own, _ in lines
+    }
+
+
+@pytest.mark.parametrize("spread", [language_model.SPREAD, 40])
+def test_scores_follow_the_suffix_tree(corpus, spread):
+    docs = corpus.dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 7 == 2)
+    want = plain_scores([(r.doc_id, r.text, r.held_out) for r in docs.collect()], spread)
+    got = {r.doc_id: r.score for r in score_texts(docs, spread).collect()}
+    assert got == pytest.approx(want, rel=1e-6)
+
+
 def test_benchmark_passages_are_found(spark, corpus):
     source = corpus.where("doc_id = 105").first().text.split()
     items = [(1, " ".join(source[25:45]).upper()), (2, "A b"), (3, None), (4, "nowhere to be found"), (None, "a")]
