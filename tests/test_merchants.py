@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskweave.operators import merchants as operators
-from riskweave.plans import merchants
+from riskweave.plans import history, merchants
 
 from oracle import compare, duck
 
@@ -43,11 +43,19 @@ def test_purchase_points_match_sql(spark, request, folder):
 
 
 def test_purchase_points_over_many_blocks(spark, sf001, monkeypatch):
-    for name, size in {"COUNTED": 40, "USES": 500, "CARDS": 3}.items():
+    for name, size in {"COUNTED": 40, "USES": 500}.items():
         monkeypatch.setattr(operators, name, size)
     compare(merchants.common_purchase_points(spark, sf001), duck(sf001), merchants.COMMON_PURCHASE_POINTS_SQL)
 
 
+def test_matrices_of_few_cards_add_up(spark, sf001, monkeypatch):
+    uses = operators.merchants_before_fraud(history.load(spark, sf001)).where("merchant is not null")
+    table = operators.in_group_pairs(uses, 1).toArrow()
+    want = operators.count_pairs(table)
+    monkeypatch.setattr(operators, "CARDS", 3)
+    assert operators.count_pairs(table) == want
+
+
 def test_no_payments_give_no_points(spark):
     empty = spark.createDataFrame([], "cc_num long, merchant string, unix_time long, is_fraud int")
     assert operators.purchase_points(operators.merchants_before_fraud(empty)).count() == 0
