@@ -29,7 +29,7 @@ DEPTH = 2
 LEAST = 64
 #: Bits that a context has to save in training, each occurrence predicted by the others.
 LEAST_GAIN = 8.0
-#: Contexts seen more often are kept in any case, with what follows them spread over all buckets.
+#: Contexts seen more often have what follows them spread over all buckets, which then add up what the context saves.
 SPREAD = 200_000
 
 #: Text that is read at a time. What it repeats is sent once, so more means fewer bytes and more memory.
@@ -39,7 +39,7 @@ TEXT_BYTES = 4 * CHUNK_BYTES
 _RARE, _START, _END = np.uint64(2), np.uint64(4), np.uint64(6)
 _ONE = np.uint64(1)
 _VOCABULARY = "bucket int, keys binary, counts binary"
-_SEQUENCES = "bucket int, asker int, contexts binary, sizes binary, keys binary, counts binary, bits binary"
+_SEQUENCES = "bucket int, asker int, contexts binary, sizes binary, totals binary, keys binary, counts binary, bits binary"
 _REPLY = "asker int, depth int, bucket int, counts binary"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -101,6 +101,11 @@ class Tokens:
         rows = self.replies.filter(pc.equal(self.replies["depth"], self.depth)).sort_by("bucket")
         return np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32 if self.depth else np.int64)
 
+    def dropped(self) -> np.ndarray:
+        """Spread contexts of this depth that aren't worth keeping."""
+        rows = self.replies.filter(pc.equal(self.replies["depth"], self.depth))
+        return np.array(rows["dropped"][0].as_py() if rows.num_rows else [], np.int64).view(np.uint64)
+
     def deepen(self) -> None:
         """Find the contexts of the next depth and the distinct sequences that they make with what follows."""
         self.depth += 1
@@ -118,21 +123,23 @@ class Tokens:
         self.place[order] = np.arange(len(order))
         self.place = self.place[inverse]
         self.keys, self.bucket, self.contexts = keys[order], bucket[order], contexts[order]
-        self.bits = in_eighths(self.chance[at][order])
+        self.often, self.bits = self.context_seen[at][order], in_eighths(self.chance[at][order])
 
     def questions(self, asker: int, trains: np.ndarray) -> pa.Table:
         """How often do the sequences occur, and are their contexts worth keeping?
 
-        Within a context, what follows is told apart by 32 bits.
+        Within a context, what follows is told apart by 32 bits.  A bucket sees only
+        part of a spread context, so it is told how often the context occurs.
         """
         counts = np.bincount(self.place, trains[self.text[self.asked]], len(self.keys)).astype(np.uint32)
         keys = (self.keys >> np.uint64(32)).astype(np.uint32)
         buckets, starts = np.unique(self.bucket, return_index=True)
         rows = []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-            contexts, sizes = np.unique(self.contexts[start:end], return_counts=True)
-            rows.append([contexts, sizes.astype(np.uint32), keys[start:end], counts[start:end], self.bits[start:end]])
-        packed = {name: pa.array([row[i].tobytes() for row in rows], pa.binary()) for i, name in enumerate(("contexts", "sizes", "keys", "counts", "bits"))}
+            contexts, first, sizes = np.unique(self.contexts[start:end], return_index=True, return_counts=True)
+            totals = self.often[start:end][first][contexts & _ONE == 1].astype(float)
+            rows.append([contexts, sizes.astype(np.uint32), totals, keys[start:end], counts[start:end], self.bits[start:end]])
+        packed = {name: pa.array([row[i].tobytes() for row in rows], pa.binary()) for i, name in enumerate(("contexts", "sizes", "totals", "keys", "counts", "bits"))}
         return pa.table({"bucket": pa.array(buckets, pa.int32()), "asker": pa.array(np.full(len(rows), asker), pa.int32()), **packed})
 
     def learn(self) -> None:
@@ -140,34 +147,63 @@ class Tokens:
         told = self.told()[self.place]
         seen, often, usual = np.where(told < 0, -1 - told, told).astype(float), self.context_seen[self.asked], self.chance[self.asked]
         weight = weight_of_suffix(often)
-        self.chance[self.asked] = np.where(told < 0, usual, (seen + weight * usual) / (often + weight))
+        unkept = (told < 0) | np.isin(self.contexts, self.dropped())[self.place]
+        self.chance[self.asked] = np.where(unkept, usual, (seen + weight * usual) / (often + weight))
         self.seen = np.zeros(len(self.text))
         self.seen[self.asked] = seen
 
 
 def count_sequences(depth: int) -> Callable:
-    """Number of each sequence in training, as its complement if the context isn't kept."""
+    """Number of each sequence in training, as its complement if the context isn't kept.
+
+    Of spread contexts, one more row with the depth's negative tells what they save in this bucket.
+    """
 
     def count(questions: pa.Table) -> pa.Table:
-        joined = {c: np.frombuffer(b"".join(questions[c].to_pylist()), kind) for c, kind in (("contexts", np.uint64), ("sizes", np.uint32), ("keys", np.uint32), ("counts", np.uint32), ("bits", np.uint8))}
-        contexts, group = np.unique(joined["contexts"], return_inverse=True)
-        followed = np.repeat(group, joined["sizes"]).astype(np.uint64) << np.uint64(32) | joined["keys"]
+        joined = {c: np.frombuffer(b"".join(questions[c].to_pylist()), kind) for c, kind in (("contexts", np.uint64), ("sizes", np.uint32), ("totals", float), ("keys", np.uint32), ("counts", np.uint32), ("bits", np.uint8))}
+        contexts, place = np.unique(joined["contexts"], return_inverse=True)
+        spread = contexts & _ONE == 1
+        followed = np.repeat(place, joined["sizes"]).astype(np.uint64) << np.uint64(32) | joined["keys"]
         keys, first, inverse = np.unique(followed, return_index=True, return_inverse=True)
         n, group = np.bincount(inverse, joined["counts"], len(keys)), (keys >> np.uint64(32)).astype(np.int64)
-        seen = np.bincount(group, n)[group]
+        often = np.bincount(group, n, len(contexts))
+        often[place[spread[place]]] = joined["totals"]
+        seen = often[group]
         weight, bits = weight_of_suffix(seen), joined["bits"][first] / 8
         some = n > 0
         gain = np.zeros(len(keys))
         gain[some] = n[some] * (np.log2((n[some] - 1 + weight[some] * 2 ** -bits[some]) / (seen[some] - 1 + weight[some])) + bits[some])
-        kept = (np.bincount(group, gain) >= LEAST_GAIN) | (contexts & _ONE == 1)
+        gains = np.bincount(group, gain, len(contexts))
+        kept = (gains >= LEAST_GAIN) | spread
         told = np.where(kept[group], n, -n - 1).astype(np.float32)[inverse]
         parts = np.split(told, np.cumsum([len(k) // 4 for k in questions["keys"].to_pylist()])[:-1])
-        return pa.table({"asker": questions["asker"], "depth": pa.array(np.full(len(parts), depth), pa.int32()), "bucket": questions["bucket"],
-                         "counts": pa.array([part.tobytes() for part in parts], pa.binary())})
+        told_all = pa.table({"asker": questions["asker"], "depth": pa.array(np.full(len(parts), depth), pa.int32()), "bucket": questions["bucket"],
+                             "counts": pa.array([part.tobytes() for part in parts], pa.binary())})
+        if not spread.any():
+            return told_all
+        bucket = questions["bucket"][0].as_py()
+        saved = contexts[spread].tobytes() + gains[spread].tobytes()
+        return pa.concat_tables([told_all, pa.table([[-1 - bucket], [-depth], [bucket], [saved]], schema=told_all.schema)])
 
     return count
 
 
+def with_dropped(replies: DataFrame, depth: int) -> DataFrame:
+    """Add the spread contexts of this depth that save too little over all buckets.
+
+    They are few: at most one for every ``SPREAD`` tokens is spread, and one seen so often is nearly always kept.
+    """
+
+    def saved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch.filter(pc.equal(batch["depth"], -depth))["counts"].to_pylist():
+                half = len(packed) // 2
+                yield pa.RecordBatch.from_pydict({"context": np.frombuffer(packed[:half], np.int64), "gain": np.frombuffer(packed[half:], float)})
+
+    gains = replies.mapInArrow(saved, "context long, gain double").groupBy("context").agg(F.sum("gain").alias("gain"))
+    return replies.crossJoin(F.broadcast(gains.where(F.col("gain") < LEAST_GAIN).agg(F.collect_list("context").alias("dropped"))))
+
+
 def count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct words of each shard, by bucket, with their number in training texts."""
     for table in shards(batches, TEXT_BYTES):
@@ -223,8 +259,8 @@ def score_texts(docs: DataFrame, least: int = LEAST, spread: int = SPREAD) -> Da
     with one added to each) and ``score`` (log10 probability by the suffix tree;
     a word that is new to it counts as one of all new words).
     ``doc_id`` is a long.  Words and contexts with fewer than ``least``
-    occurrences in training are unknown to the tree; contexts with more than
-    ``spread`` are kept untested.
+    occurrences in training are unknown to the tree.  ``spread`` only says from
+    where on a context's counts are shared out; scores don't depend on it.
 
     Null and empty texts consist of their end; without training rows every
     token is new.
@@ -282,7 +318,9 @@ def score_texts(docs: DataFrame, least: int = LEAST, spread: int = SPREAD) -> Da
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_chunk = chunked.groupBy(CHUNK)
     replies = by_chunk.applyInArrow(ask_words, QUESTION).groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(count_asked, _REPLY).repartition(partitions, "asker")
+    replies = replies.withColumn("dropped", F.array().cast("array<long>"))
     for depth in range(1, DEPTH + 1):
         asked = by_chunk.cogroup(replies.groupBy("asker")).applyInArrow(ask_sequences(depth), _SEQUENCES)
-        replies = replies.union(asked.groupBy("bucket").applyInArrow(count_sequences(depth), _REPLY).repartition(partitions, "asker"))
+        counted = asked.groupBy("bucket").applyInArrow(count_sequences(depth), _REPLY).repartition(partitions, "asker")
+        replies = replies.union(with_dropped(counted, depth))
     return by_chunk.cogroup(replies.groupBy("asker")).applyInArrow(add_up, RESULT)

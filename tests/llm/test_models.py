@@ -51,7 +51,7 @@ def test_scores_follow_word_counts(corpus, empty):
     assert score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def plain_scores(texts: list[tuple[int, str | None, bool]], least: int, spread: int) -> dict[int, float]:
+def plain_scores(texts: list[tuple[int, str | None, bool]], least: int) -> dict[int, float]:
     """The suffix tree in plain Python: all counts in dictionaries, one token at a time."""
     split = [(i, (t or "").encode().translate(LOWER).split(), held) for i, t, held in texts]
     words = Counter(w for _, ws, held in split if not held for w in ws)
@@ -78,17 +78,17 @@ def plain_scores(texts: list[tuple[int, str | None, bool]], least: int, spread:
             if len(key) == 2 and isinstance(key[0], tuple) and len(key[0]) == depth and seen[key[0]] >= least:
                 context, bits = key[0], min(np.rint(-8 * math.log2(chance(key[0][1:], key[1]))), 255) / 8
                 gains[context] += n * (math.log2((n - 1 + weight(context) * 2**-bits) / (seen[context] - 1 + weight(context))) + bits)
-        kept |= {c for c, gain in gains.items() if gain >= language_model.LEAST_GAIN or seen[c] > spread}
+        kept |= {c for c, gain in gains.items() if gain >= language_model.LEAST_GAIN}
     return {
         i: sum(math.log10(chance(tuple(s[max(0, k - language_model.DEPTH) : k]), s[k]) * (own[k] / rare_chance if s[k] == "rare" else 1)) for k in range(1, len(s)))
         for i, s, own, _ in lines
     }
 
 
-@pytest.mark.parametrize("spread", [language_model.SPREAD, 40])
+@pytest.mark.parametrize("spread", [language_model.SPREAD, 40, 8])
 def test_scores_follow_the_suffix_tree(corpus, spread):
     docs = corpus.dropDuplicates(["doc_id"]).withColumn("held_out", F.col("doc_id") % 7 == 2)
-    want = plain_scores([(r.doc_id, r.text, r.held_out) for r in docs.collect()], 8, spread)
+    want = plain_scores([(r.doc_id, r.text, r.held_out) for r in docs.collect()], 8)
     got = {r.doc_id: r.score for r in score_texts(docs, 8, spread).collect()}
     assert got == pytest.approx(want, rel=1e-6)
 
