@@ -72,6 +72,17 @@ def in_eighths(chance: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(-8 * np.log2(chance)), 255).astype(np.uint8)
 
 
+def by_place(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then the next ones and so on: small numbers compress far better so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_places(parts: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of all parts written by ``by_place``, one after another."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.empty(0, kind), *(np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel() for part in parts)])
+
+
 class Tokens:
     """A chunk's texts, each with a start and an end, and how probable the tree of a growing depth finds each token."""
 
@@ -99,7 +110,7 @@ class Tokens:
     def told(self) -> np.ndarray:
         """Answers to all questions of this depth, in their order."""
         rows = self.replies.filter(pc.equal(self.replies["depth"], self.depth)).sort_by("bucket")
-        return np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32 if self.depth else np.int64)
+        return from_places(rows["counts"].to_pylist(), np.uint32 if self.depth else np.int64)
 
     def dropped(self) -> np.ndarray:
         """Spread contexts of this depth that aren't worth keeping."""
@@ -139,28 +150,28 @@ class Tokens:
             contexts, first, sizes = np.unique(self.contexts[start:end], return_index=True, return_counts=True)
             totals = self.often[start:end][first][contexts & _ONE == 1].astype(float)
             rows.append([contexts, sizes.astype(np.uint32), totals, keys[start:end], counts[start:end], self.bits[start:end]])
-        packed = {name: pa.array([row[i].tobytes() for row in rows], pa.binary()) for i, name in enumerate(("contexts", "sizes", "totals", "keys", "counts", "bits"))}
+        packed = {name: pa.array([by_place(row[i]) for row in rows], pa.binary()) for i, name in enumerate(("contexts", "sizes", "totals", "keys", "counts", "bits"))}
         return pa.table({"bucket": pa.array(buckets, pa.int32()), "asker": pa.array(np.full(len(rows), asker), pa.int32()), **packed})
 
     def learn(self) -> None:
         """Take in the answers: predict by the new contexts where they are kept."""
         told = self.told()[self.place]
-        seen, often, usual = np.where(told < 0, -1 - told, told).astype(float), self.context_seen[self.asked], self.chance[self.asked]
+        seen, often, usual = (told // 2).astype(float), self.context_seen[self.asked], self.chance[self.asked]
         weight = weight_of_suffix(often)
-        unkept = (told < 0) | np.isin(self.contexts, self.dropped())[self.place]
+        unkept = (told % 2 == 1) | np.isin(self.contexts, self.dropped())[self.place]
         self.chance[self.asked] = np.where(unkept, usual, (seen + weight * usual) / (often + weight))
         self.seen = np.zeros(len(self.text))
         self.seen[self.asked] = seen
 
 
 def count_sequences(depth: int) -> Callable:
-    """Number of each sequence in training, as its complement if the context isn't kept.
+    """Twice the number of each sequence in training, and one more if the context isn't kept.
 
     Of spread contexts, one more row with the depth's negative tells what they save in this bucket.
     """
 
     def count(questions: pa.Table) -> pa.Table:
-        joined = {c: np.frombuffer(b"".join(questions[c].to_pylist()), kind) for c, kind in (("contexts", np.uint64), ("sizes", np.uint32), ("totals", float), ("keys", np.uint32), ("counts", np.uint32), ("bits", np.uint8))}
+        joined = {c: from_places(questions[c].to_pylist(), kind) for c, kind in (("contexts", np.uint64), ("sizes", np.uint32), ("totals", float), ("keys", np.uint32), ("counts", np.uint32), ("bits", np.uint8))}
         contexts, place = np.unique(joined["contexts"], return_inverse=True)
         spread = contexts & _ONE == 1
         followed = np.repeat(place, joined["sizes"]).astype(np.uint64) << np.uint64(32) | joined["keys"]
@@ -175,10 +186,10 @@ def count_sequences(depth: int) -> Callable:
         gain[some] = n[some] * (np.log2((n[some] - 1 + weight[some] * 2 ** -bits[some]) / (seen[some] - 1 + weight[some])) + bits[some])
         gains = np.bincount(group, gain, len(contexts))
         kept = (gains >= LEAST_GAIN) | spread
-        told = np.where(kept[group], n, -n - 1).astype(np.float32)[inverse]
+        told = np.where(kept[group], 2 * n, 2 * n + 1).astype(np.uint32)[inverse]
         parts = np.split(told, np.cumsum([len(k) // 4 for k in questions["keys"].to_pylist()])[:-1])
         told_all = pa.table({"asker": questions["asker"], "depth": pa.array(np.full(len(parts), depth), pa.int32()), "bucket": questions["bucket"],
-                             "counts": pa.array([part.tobytes() for part in parts], pa.binary())})
+                             "counts": pa.array([by_place(part) for part in parts], pa.binary())})
         if not spread.any():
             return told_all
         bucket = questions["bucket"][0].as_py()
@@ -219,16 +230,16 @@ def count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
         yield pa.RecordBatch.from_pydict(
             {
                 "bucket": pa.array([int(bucket[p[0]]) for p in parts], pa.int32()),
-                "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
+                "keys": pa.array([by_place(keys[p]) for p in parts], pa.binary()),
+                "counts": pa.array([by_place(counts[p]) for p in parts], pa.binary()),
             }
         )
 
 
 def merge_words(table: pa.Table) -> pa.Table:
     """One bucket's words from all shards."""
-    keys, inverse = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), return_inverse=True)
-    counts = np.bincount(inverse, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64), len(keys)).astype(np.int64)
+    keys, inverse = np.unique(from_places(table["keys"].to_pylist(), np.uint64), return_inverse=True)
+    counts = np.bincount(inverse, from_places(table["counts"].to_pylist(), np.int64), len(keys)).astype(np.int64)
     return pa.table({"bucket": table["bucket"][:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
@@ -280,7 +291,7 @@ def score_texts(docs: DataFrame, least: int = LEAST, spread: int = SPREAD) -> Da
 
     def count_asked(questions: pa.Table, words: pa.Table) -> pa.Table:
         keys, counts = np.frombuffer(words["keys"][0].as_py(), np.uint64), np.frombuffer(words["counts"][0].as_py(), np.int64)
-        found = [counts[np.searchsorted(keys, np.frombuffer(asked, np.uint64))].tobytes() for asked in questions["keys"].to_pylist()]
+        found = [by_place(counts[np.searchsorted(keys, np.frombuffer(asked, np.uint64))]) for asked in questions["keys"].to_pylist()]
         return pa.table({"asker": questions["asker"], "depth": pa.array(np.zeros(len(found)), pa.int32()), "bucket": questions["bucket"], "counts": pa.array(found, pa.binary())})
 
     def read(table: pa.Table, replies: pa.Table, depth: int) -> Tokens:

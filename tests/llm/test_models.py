@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,14 @@ def test_scores_follow_the_suffix_tree(corpus, spread):
     assert got == pytest.approx(want, rel=1e-6)
 
 
+def test_small_numbers_compress_well():
+    numbers = np.random.default_rng(1).geometric(0.5, 10_000)
+    parts = [language_model.by_place(part) for part in (numbers[:7000], numbers[7000:7000], numbers[7000:])]
+    assert np.array_equal(language_model.from_places(parts, np.int64), numbers)
+    compressed = [len(pa.compress(data, "lz4_raw", asbytes=True)) for data in (language_model.by_place(numbers), numbers.astype(np.float32).tobytes())]
+    assert compressed[0] < 0.7 * compressed[1]
+
+
 def test_benchmark_passages_are_found(spark, corpus):
     source = corpus.where("doc_id = 105").first().text.split()
     items = [(1, " ".join(source[25:45]).upper()), (2, "A b"), (3, None), (4, "nowhere to be found"), (None, "a")]
