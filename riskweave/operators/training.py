@@ -17,6 +17,19 @@ from pyspark.sql import DataFrame
 from ..config import CATEGORICAL_FEATURES, LABEL_COL, NUMERIC_FEATURES, WEIGHT_COL, ForestSettings, TuningSettings
 from .features import feature_stages
 
+#: Training rows up to which several forests are fitted at a time.
+ROWS_FOR_PARALLEL_FITS = 1_000_000
+
+
+def fits_at_once(rows: int, most: int) -> int:
+    """How many forests to fit at a time, ``most`` at most.
+
+    Each fit keeps its own bagged copy of the rows in memory and reads it once
+    per tree level.  One fit over many rows keeps all cores busy; several would
+    push each other's copies out to disk.
+    """
+    return most if rows <= ROWS_FOR_PARALLEL_FITS else 1
+
 
 def forest(settings: ForestSettings = ForestSettings(), label_col: str = LABEL_COL,
            weight_col: str = WEIGHT_COL) -> RandomForestClassifier:
@@ -45,8 +58,9 @@ def tune(train: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FE
     grid's forest fits read a narrow cached table instead of re-learning
     vocabularies on every fit.  Each grid point is fitted on
     ``train_ratio`` of the rows and scored on the rest, up to
-    ``parallelism`` fits at once; the winner is refitted on all training
-    rows and joined to the feature stages in one PipelineModel.
+    ``parallelism`` fits at once (see ``fits_at_once``); the winner is
+    refitted on all training rows and joined to the feature stages in one
+    PipelineModel.
 
     Returns (best PipelineModel, [(num_trees, max_depth, validation_auc_roc)]).
     Ties go to the earlier grid point: fewer trees, then lower depth.
@@ -63,8 +77,8 @@ def tune(train: DataFrame, categorical=CATEGORICAL_FEATURES, numerics=NUMERIC_FE
         evaluator = BinaryClassificationEvaluator(labelCol=LABEL_COL, rawPredictionCol="rawPrediction",
                                                   metricName="areaUnderROC")
         tvs = TrainValidationSplit(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                                   trainRatio=tuning.train_ratio, parallelism=tuning.parallelism,
-                                   seed=tuning.seed)
+                                   trainRatio=tuning.train_ratio, seed=tuning.seed,
+                                   parallelism=fits_at_once(vectors.count(), tuning.parallelism))
         fitted = tvs.fit(vectors)
     finally:
         vectors.unpersist()
