@@ -2,7 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pytest
+
 from riskweave.operators import training
+from riskweave.plans import cards
+
+
+class Fitted(Exception):
+    """Ends a job where it would fit a forest."""
+
+
+@pytest.fixture()
+def fitted_partitions(monkeypatch) -> list[int]:
+    """Partitions of the rows that a pipeline was to be fitted on."""
+    seen = []
+
+    class Pipeline:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            raise Fitted
+
+    monkeypatch.setattr(training, "risk_pipeline", lambda **_: (Pipeline(), None))
+    return seen
+
+
+def one_partition(spark):
+    rows = [(i % 2, date(2020, 1, 1)) for i in range(20)]
+    return spark.createDataFrame(rows, "is_fraud int, period_start date").coalesce(1)
+
+
+def test_behaviour_model_deals_training_rows_over_all_partitions(spark, fitted_partitions, monkeypatch, scratch_dir):
+    monkeypatch.setattr(cards, "backtest_rows", lambda history: history)
+    with pytest.raises(Fitted):
+        cards.train_behaviour_model(one_partition(spark), f"{scratch_dir}/model")
+    assert fitted_partitions == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
 
 
 def test_large_forests_are_fitted_one_at_a_time():
