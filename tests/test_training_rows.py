@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from riskweave.operators import training
-from riskweave.plans import cards
+from riskweave.plans import backtest, cards
 
 
 class Fitted(Exception):
@@ -33,6 +33,12 @@ def one_partition(spark):
     return spark.createDataFrame(rows, "is_fraud int, period_start date").coalesce(1)
 
 
+def test_backtest_deals_training_rows_over_all_partitions(spark, fitted_partitions):
+    with pytest.raises(Fitted):
+        backtest.test_metrics(one_partition(spark), date(2020, 4, 1), ("amt",), legit=10, fraud=10)
+    assert fitted_partitions == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_behaviour_model_deals_training_rows_over_all_partitions(spark, fitted_partitions, monkeypatch, scratch_dir):
     monkeypatch.setattr(cards, "backtest_rows", lambda history: history)
     with pytest.raises(Fitted):
