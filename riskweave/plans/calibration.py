@@ -29,7 +29,7 @@ def calibrate_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame
     rows = materialize(rows.select("_c0", LABEL_COL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, part_of_ten().alias("part")), f"{folder}/rows")
     train = rows.where("part < 6")
     weighted = prepare.add_class_weights(train, prepare.class_weight_ratio(train))
-    forest = training.risk_pipeline()[0].fit(spread(training_inputs(weighted)))
+    forest = training.risk_pipeline()[0].fit(spread(training_inputs(weighted), rows=train.count()))
     training.save_model(calibration.calibrated(forest, rows.where("part in (6, 7)")), f"{folder}/model")
     scored = scoring.require_model(f"{folder}/model").transform(rows.where("part > 7"))
     return scored.select("_c0", LABEL_COL, vector_to_array("probability")[1].alias("probability"), "calibrated_probability")

@@ -8,6 +8,7 @@ import pytest
 
 from riskweave.operators import training
 from riskweave.plans import backtest, cards
+from riskweave.plans.workspace import ROWS_PER_PARTITION
 
 
 class Fitted(Exception):
@@ -39,6 +40,13 @@ def test_backtest_deals_training_rows_over_all_partitions(spark, fitted_partitio
     assert fitted_partitions == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
 
 
+def test_backtest_deals_many_training_rows_over_more_partitions(spark, fitted_partitions):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with pytest.raises(Fitted):
+        backtest.test_metrics(one_partition(spark), date(2020, 4, 1), ("amt",), legit=2 * usual * ROWS_PER_PARTITION, fraud=1)
+    assert fitted_partitions == [2 * usual + 1]
+
+
 def test_behaviour_model_deals_training_rows_over_all_partitions(spark, fitted_partitions, monkeypatch, scratch_dir):
     monkeypatch.setattr(cards, "backtest_rows", lambda history: history)
     with pytest.raises(Fitted):
